@@ -85,31 +85,37 @@ def user_hits(recs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def per_user_scores(
-    hits: DataFrame, sizes: DataFrame, ks: Sequence[int] = KS, convention: str = SET
+    hits: DataFrame,
+    sizes: DataFrame,
+    ks: Sequence[int] = KS,
+    convention: str = SET,
+    by: Sequence[str] = (USER,),
 ) -> DataFrame:
     """``user_id``, ``k``, ``ap``, ``ndcg`` for users with at least one hit.
 
-    Users absent from the result score 0.
+    ``hits`` holds (``by`` columns, ``rank``) and ``sizes`` holds (``by``
+    columns, ``n_keys``, ``n_plays``).  Users absent from the result score 0.
     """
     if convention not in (SET, LIST):
         raise ValueError(f"unknown convention {convention!r}")
-    ordinal = F.row_number().over(Window.partitionBy(USER).orderBy("rank"))
-    numbered = hits.select(USER, "rank", ordinal.alias("j"))
+    by = list(by)
+    ordinal = F.row_number().over(Window.partitionBy(*by).orderBy("rank"))
+    numbered = hits.select(*by, "rank", ordinal.alias("j"))
     sums = (
         numbered.select("*", F.explode(_ks(ks)).alias("k"))
         .where(F.col("rank") <= F.col("k"))
-        .groupBy(USER, "k")
+        .groupBy(*by, "k")
         .agg(
             F.sum(F.col("j") / F.col("rank")).alias("_precision"),
             F.sum(dcg("rank")).alias("_dcg"),
         )
     )
-    scored = sums.join(sizes, USER)
+    scored = sums.join(sizes, by)
     relevant = F.col("n_keys") if convention == SET else F.col("n_plays")
     capped = F.least(relevant, F.col("k"))
     ap_denominator = capped if convention == SET else relevant
     return scored.select(
-        USER,
+        *by,
         F.col("k").cast("int").alias("k"),
         average_precision("_precision", ap_denominator).alias("ap"),
         ratio("_dcg", ideal_dcg(capped)).alias("ndcg"),

@@ -14,6 +14,10 @@ the join in two:
 
 Fact rows with a NULL key can never match; they skip the join altogether
 instead of piling up in the one task that NULL hashes to.
+
+When the dimension is small - its row count, checked with a bounded
+``limit(...).count()``, is at most ``broadcast_rows`` - the whole dimension is
+broadcast instead and no fact row moves at all.
 """
 
 from __future__ import annotations
@@ -22,6 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_KEYS = 256
+BROADCAST_ROWS = 500_000
+
+
+def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def hot_key_set(facts: DataFrame, key: str, hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
@@ -42,15 +52,18 @@ def lookup_join(
     key: str,
     how: str = "left",
     hot_keys: int = DEFAULT_HOT_KEYS,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key``, where ``dim`` has one row per key.
 
     ``how`` is one of ``left``, ``inner``, ``left_semi`` and ``left_anti``.
     The result equals ``facts.join(dim, key, how)``; only the physical plan
-    differs.  ``hot_keys=0`` gives the plain join.
+    differs.  ``hot_keys=0`` and ``broadcast_rows=0`` give the plain join.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    if broadcast_rows > 0 and fits_in_broadcast(dim, broadcast_rows):
+        return facts.join(F.broadcast(dim), key, how)
     if hot_keys <= 0:
         return facts.join(dim, key, how)
 
