@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -32,6 +33,8 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "isoformat"):
         return value.isoformat()
     return value
