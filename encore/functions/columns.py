@@ -42,5 +42,17 @@ def md5_bucket(parts, buckets: int) -> Column:
     return F.pmod(F.conv(head, 16, 10).cast("long"), F.lit(buckets)).cast("int")
 
 
+def tie_rounded(score, digits: int = 9) -> Column:
+    """``score`` rounded to ``digits`` decimals of its base-10 mantissa.
+
+    Ordering on it makes scores that differ only by floating-point noise (a
+    relative 1e-9 or less, as sums in a different order produce) tie, so the
+    tie-break decides their order the same way in every run and layout.
+    """
+    s = _col(score)
+    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(s))))
+    return F.when(s == 0, F.lit(0.0)).otherwise(F.round(s / scale, digits) * scale)
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

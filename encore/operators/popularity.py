@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.columns import tie_rounded
 from encore.operators.catalogue import KEY
 from encore.operators.ids import ordered_index
 from encore.operators.plays import key_day_counts, track_play_counts, user_track_stats
@@ -22,9 +23,16 @@ TIME_WEIGHT = 0.3
 PERIOD_DAYS = 30.0
 
 
-def top_n(scores: DataFrame, score_col: str, n: int = DEFAULT_N) -> DataFrame:
-    """The ``n`` best keys of a (``track_key``, score) table with ``rank`` 1..n."""
-    order = [F.desc(score_col), F.asc(KEY)]
+def top_n(
+    scores: DataFrame, score_col: str, n: int = DEFAULT_N, approximate_ties: bool = False
+) -> DataFrame:
+    """The ``n`` best keys of a (``track_key``, score) table with ``rank`` 1..n.
+
+    With ``approximate_ties`` floating-point scores within about 1e-9 relative
+    of each other count as tied and are ordered by key.
+    """
+    sort_score = tie_rounded(score_col) if approximate_ties else F.col(score_col)
+    order = [sort_score.desc(), F.asc(KEY)]
     best = scores.orderBy(*order).limit(n)
     return best.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"), KEY, score_col
@@ -57,7 +65,7 @@ def popularity_damped(
     plays: DataFrame, tracks: DataFrame, n: int = DEFAULT_N, damping: float = DAMPING
 ) -> DataFrame:
     """``rank``, ``track_key``, ``score``: the n keys with the highest damped score."""
-    return top_n(damped_scores(plays, tracks, damping), "score", n)
+    return top_n(damped_scores(plays, tracks, damping), "score", n, approximate_ties=True)
 
 
 def time_weighted_scores(
@@ -90,7 +98,8 @@ def popularity_time_weighted(
     period_days: float = PERIOD_DAYS,
 ) -> DataFrame:
     """``rank``, ``track_key``, ``score``: the n keys with the highest decayed count."""
-    return top_n(time_weighted_scores(plays, tracks, time_weight, period_days), "score", n)
+    scores = time_weighted_scores(plays, tracks, time_weight, period_days)
+    return top_n(scores, "score", n, approximate_ties=True)
 
 
 def full_ranking(plays: DataFrame, tracks: DataFrame) -> DataFrame:

@@ -33,9 +33,12 @@ matrix AS (
     FROM train_res WHERE user_id IS NOT NULL GROUP BY user_id, track_key
 ),
 ranking AS (
-    SELECT row_number() OVER (ORDER BY score DESC, track_key) AS rank, track_key, score
-    FROM (SELECT track_key, sum(sqrt(plays)) AS score FROM matrix GROUP BY track_key)
-    ORDER BY score DESC, track_key LIMIT 100
+    SELECT row_number() OVER (ORDER BY tie DESC, track_key) AS rank, track_key, score
+    FROM (SELECT track_key, score,
+                 CASE WHEN score = 0 THEN 0.0
+                      ELSE round(score / pow(10.0, floor(log10(abs(score)))), 9) * pow(10.0, floor(log10(abs(score)))) END AS tie
+          FROM (SELECT track_key, sum(sqrt(plays)) AS score FROM matrix GROUP BY track_key))
+    ORDER BY tie DESC, track_key LIMIT 100
 ),
 hits AS (
     SELECT t.user_id, r.rank,
