@@ -11,6 +11,10 @@ from encore.operators.ids import dense_ids, ordered_index
 from encore.operators.joins import lookup_join
 
 
+def _sorted(rows):
+    return sorted((tuple(row) for row in rows), key=lambda r: tuple(repr(v) for v in r))
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     rng = random.Random(3)
@@ -31,7 +35,7 @@ def test_lookup_join_equals_plain_join(skewed, how, broadcast_rows):
     got = lookup_join(facts, dim, "key", how, hot_keys=4, broadcast_rows=broadcast_rows)
     want = facts.join(dim, "key", how)
     cols = sorted(want.columns)
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    assert _sorted(got.select(*cols).collect()) == _sorted(want.select(*cols).collect())
 
 
 def test_ordered_index_is_dense_and_ordered(spark):
