@@ -53,17 +53,23 @@ def lookup_join(
     how: str = "left",
     hot_keys: int = DEFAULT_HOT_KEYS,
     broadcast_rows: int = BROADCAST_ROWS,
+    dim_rows_bound: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key``, where ``dim`` has one row per key.
 
     ``how`` is one of ``left``, ``inner``, ``left_semi`` and ``left_anti``.
     The result equals ``facts.join(dim, key, how)``; only the physical plan
     differs.  ``hot_keys=0`` and ``broadcast_rows=0`` give the plain join.
+    ``dim_rows_bound``, an upper bound on the rows of ``dim`` known from its
+    inputs (such as the row count of the table it aggregates), saves the
+    size check when it is small enough.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    if broadcast_rows > 0 and fits_in_broadcast(dim, broadcast_rows):
-        return facts.join(F.broadcast(dim), key, how)
+    if broadcast_rows > 0:
+        known_small = dim_rows_bound is not None and dim_rows_bound <= broadcast_rows
+        if known_small or fits_in_broadcast(dim, broadcast_rows):
+            return facts.join(F.broadcast(dim), key, how)
     if hot_keys <= 0:
         return facts.join(dim, key, how)
 

@@ -23,19 +23,31 @@ USER = "user_id"
 LISTENED = "listened_at"
 
 
+def join_catalogue(facts: DataFrame, tracks: DataFrame, how: str, keys_only: bool = False) -> DataFrame:
+    """Join ``facts`` to the one-row-per-msid catalogue on ``recording_msid``.
+
+    The catalogue has at most as many msids as ``tracks`` has rows, and that
+    count comes from Parquet footers, so it bounds the broadcast check for free.
+    """
+    keys = catalogue_keys(tracks)
+    if keys_only:
+        keys = keys.select(MSID)
+    return lookup_join(facts, keys, MSID, how, dim_rows_bound=tracks.count())
+
+
 def resolve_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Every play, unchanged, plus ``track_key`` (NULL for orphans).
 
     The row count equals that of ``plays``: the catalogue is reduced to one row
     per msid first, and hot msids join through a broadcast.
     """
-    resolved = lookup_join(plays, catalogue_keys(tracks), MSID, "left")
+    resolved = join_catalogue(plays, tracks, "left")
     return resolved.select(*plays.columns, KEY)
 
 
 def resolved_only(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """The plays whose msid is in the catalogue, plus their ``track_key``."""
-    resolved = lookup_join(plays, catalogue_keys(tracks), MSID, "inner")
+    resolved = join_catalogue(plays, tracks, "inner")
     return resolved.select(*plays.columns, KEY)
 
 
@@ -81,7 +93,7 @@ def user_track_stats(
         aggs += [F.min(LISTENED).alias("first_play"), F.max(LISTENED).alias("last_play")]
     pairs = source.groupBy(USER, MSID).agg(*aggs)
     how = "left" if keep_orphans else "inner"
-    resolved = lookup_join(pairs, catalogue_keys(tracks), MSID, how)
+    resolved = join_catalogue(pairs, tracks, how)
     merged = [F.sum("plays").cast("long").alias("plays")]
     if with_times:
         merged += [F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play")]
@@ -105,7 +117,7 @@ def key_day_counts(plays: DataFrame, tracks: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("plays"))
     )
     return (
-        lookup_join(per_msid_day, catalogue_keys(tracks), MSID, "inner")
+        join_catalogue(per_msid_day, tracks, "inner")
         .groupBy("day", KEY)
         .agg(F.sum("plays").cast("long").alias("plays"))
     )

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.catalogue import MBID, MSID, catalogue_keys
-from encore.operators.joins import lookup_join
-from encore.operators.plays import USER
+from encore.operators.plays import USER, join_catalogue
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
@@ -89,9 +88,8 @@ def validate_inputs(tracks: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
 
 def clean_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Rows with a non-NULL user and an msid found in the catalogue, repeats kept."""
-    known = catalogue_keys(tracks).select(MSID)
     with_user = plays.where(F.col(USER).isNotNull())
-    return lookup_join(with_user, known, MSID, "left_semi").select(*plays.columns)
+    return join_catalogue(with_user, tracks, "left_semi", keys_only=True).select(*plays.columns)
 
 
 def orphan_report(tracks: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
