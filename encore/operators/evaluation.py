@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.metrics import average_precision, dcg, ideal_dcg, ratio
 from encore.operators.catalogue import KEY
+from encore.operators.joins import lookup_join
 from encore.operators.plays import USER, distinct_users, user_row_counts, user_track_stats
 
 KS = (5, 10, 20, 50, 100)
@@ -168,9 +169,13 @@ def cold_start_users(train_plays: DataFrame, test_plays: DataFrame) -> DataFrame
 
 
 def cold_start_interactions(train_plays: DataFrame, test_plays: DataFrame) -> DataFrame:
-    """Every held-out row of a cold user, unchanged."""
+    """Every held-out row of a cold user, unchanged.
+
+    The semi join goes through the skew-safe lookup join, since one cold user
+    may hold many rows.
+    """
     cold = cold_start_users(train_plays, test_plays)
-    return test_plays.join(cold, USER, "left_semi")
+    return lookup_join(test_plays, cold, USER, "left_semi")
 
 
 def low_activity_cohort(
