@@ -163,6 +163,57 @@ def cohort_summary(
     )
 
 
+def all_and_cold_summary(
+    scores: DataFrame,
+    users: DataFrame,
+    cold: DataFrame,
+    ks: Sequence[int] = KS,
+    cold_ks: Sequence[int] | None = None,
+) -> DataFrame:
+    """``cohort``, ``k``, ``n_users``, ``map``, ``ndcg`` for cohort 'all' (every user
+    in ``users``) at ``ks`` and cohort 'cold' (users in ``cold``) at ``cold_ks``
+    (default: the last k), the latter only when a cold user exists.
+
+    The per-user scores are read once: users carry a cold flag, and one
+    aggregation per (flag, k) feeds both cohorts.
+    """
+    cold_ks = tuple(cold_ks or (ks[-1],))
+    flagged = (
+        users.select(USER)
+        .distinct()
+        .join(cold.select(USER).distinct().withColumn("_cold", F.lit(True)), USER, "left")
+        .select(USER, F.coalesce("_cold", F.lit(False)).alias("_cold"))
+    )
+    sums = (
+        scores.join(flagged, USER)
+        .groupBy("_cold", "k")
+        .agg(F.sum("ap").alias("_ap"), F.sum("ndcg").alias("_ndcg"))
+    )
+    sizes = flagged.groupBy("_cold").agg(F.count(F.lit(1)).alias("_n"))
+    per_flag = (
+        sizes.select("_cold", "_n", F.explode(_ks(sorted(set(ks) | set(cold_ks)))).alias("k"))
+        .join(sums, ["_cold", "k"], "left")
+        .select("_cold", "k", "_n", F.coalesce("_ap", F.lit(0.0)).alias("_ap"),
+                F.coalesce("_ndcg", F.lit(0.0)).alias("_ndcg"))
+    )
+    everyone = (
+        per_flag.where(F.col("k").isin(*ks))
+        .groupBy("k")
+        .agg(F.sum("_n").alias("n_users"), F.sum("_ap").alias("_ap"), F.sum("_ndcg").alias("_ndcg"))
+        .select(F.lit("all").alias("cohort"), "k", "n_users", "_ap", "_ndcg")
+    )
+    cold_rows = per_flag.where(F.col("_cold") & F.col("k").isin(*cold_ks)).select(
+        F.lit("cold").alias("cohort"), "k", F.col("_n").alias("n_users"), "_ap", "_ndcg"
+    )
+    return everyone.unionByName(cold_rows).select(
+        "cohort",
+        F.col("k").cast("int").alias("k"),
+        F.col("n_users").cast("long").alias("n_users"),
+        ratio("_ap", "n_users").alias("map"),
+        ratio("_ndcg", "n_users").alias("ndcg"),
+    )
+
+
 def cold_start_users(train_plays: DataFrame, test_plays: DataFrame) -> DataFrame:
     """``user_id``: test users with no training row at all (orphan rows count as presence)."""
     return test_users(test_plays).join(distinct_users(train_plays), USER, "left_anti")

@@ -3,8 +3,9 @@
 A global ``row_number()`` pulls every row into one task.  Instead the rows are
 range-partitioned and sorted on the ordering columns, each row takes its
 position inside its partition, and each partition adds the row count of all
-partitions before it.  The per-partition counts form a table with one row per
-partition, small by construction, which is broadcast.
+partitions before it.  The per-partition counts are one number per partition,
+bounded by the partition count whatever the data size; they are gathered once
+and enter the plan as a literal array, so no join or window is needed.
 
 Range bounds come from sampling, so the sorted, position-tagged rows are
 checkpointed once: both the counts and the positions read the same
@@ -13,7 +14,9 @@ partitions, even after an executor is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.session import materialize
@@ -45,16 +48,12 @@ def ordered_index(
     )
     tagged = materialize(tagged)
 
-    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
+    counts = dict(tagged.groupBy(_PART).count().collect())
+    sizes = [counts.get(p, 0) for p in range(max(counts, default=-1) + 1)]
+    starts = [0, *accumulate(sizes)][:-1] or [0]
+    offset = F.element_at(F.array(*[F.lit(int(o)).cast("long") for o in starts]), F.col(_PART) + 1)
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return tagged.join(F.broadcast(offsets), _PART).select(
-        *[c for c in df.columns],
-        (F.col("_offset") + local).cast("long").alias(index_col),
-    )
+    return tagged.select(*df.columns, (offset + local).cast("long").alias(index_col))
 
 
 def dense_ids(

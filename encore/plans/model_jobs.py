@@ -110,15 +110,11 @@ def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohorts(scores: DataFrame, data, ks: Sequence[int]) -> DataFrame:
-    everyone = evaluation.cohort_summary(scores, evaluation.test_users(data.interactions_test), ks)
-    cold = evaluation.cohort_summary(
+    return evaluation.all_and_cold_summary(
         scores,
+        evaluation.test_users(data.interactions_test),
         evaluation.cold_start_users(data.interactions, data.interactions_test),
-        (ks[-1],),
-        keep_empty=False,
-    )
-    return everyone.select(F.lit("all").alias("cohort"), "*").unionByName(
-        cold.select(F.lit("cold").alias("cohort"), "*")
+        ks,
     )
 
 
