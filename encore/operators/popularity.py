@@ -4,12 +4,13 @@ Lists are ranked by score descending, then track key ascending (binary
 order), and carry an explicit 1-based ``rank``.  The top-N selection is a
 ``orderBy(...).limit(n)``, which Spark runs as a per-task top-N followed by a
 merge of at most N rows per task, so no task ever sorts the whole key space.
-Numbering the N survivors with a window is bounded by N.
+The N survivors are numbered by sorting them as one array of at most N
+entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.columns import tie_rounded
@@ -32,10 +33,21 @@ def top_n(
     of each other count as tied and are ordered by key.
     """
     sort_score = tie_rounded(score_col) if approximate_ties else F.col(score_col)
-    order = [sort_score.desc(), F.asc(KEY)]
-    best = scores.orderBy(*order).limit(n)
-    return best.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"), KEY, score_col
+    best = scores.orderBy(sort_score.desc(), F.asc(KEY)).limit(n)
+    return number_bounded(best, -sort_score, [KEY, score_col])
+
+
+def number_bounded(rows: DataFrame, ascending_key, columns: list[str]) -> DataFrame:
+    """Number the rows of a small, bounded table 1.. by (``ascending_key``, track key).
+
+    ``rows`` must already be cut to a fixed size (a ``limit``): its rows are
+    gathered into one sorted array, which is exploded with positions.
+    """
+    entry = F.struct(ascending_key.alias("_order"), *[F.col(c) for c in columns])
+    listed = rows.agg(F.sort_array(F.collect_list(entry)).alias("_list"))
+    exploded = listed.select(F.posexplode("_list").alias("_pos", "_e"))
+    return exploded.select(
+        (F.col("_pos") + 1).cast("int").alias("rank"), *[F.col(f"_e.{c}").alias(c) for c in columns]
     )
 
 

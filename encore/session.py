@@ -39,25 +39,27 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts and job state.
+    """The shared folder for stored tables, job state and lineage cuts.
 
-    Reads the session's checkpoint folder.  When none is set and the session
-    runs locally, a new temporary folder is created and registered as the
-    checkpoint folder; on a cluster a missing setting is an error.
+    This is the folder the cluster names in ``spark.checkpoint.dir``, else the
+    one set with ``setCheckpointDir``.  When neither is set and the session
+    runs locally, a new temporary folder is created; on a cluster a missing
+    setting is an error.  The SparkContext's checkpoint folder is set to it
+    when unset, so ``DataFrame.checkpoint`` writes there too.
     """
     sc = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not named:
+    root = named or current
+    if not root:
         if not _is_local(spark):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder every executor can reach"
-            )
-        named = tempfile.mkdtemp(prefix="encore-")
-    sc.setCheckpointDir(named)
-    return sc.getCheckpointDir().rstrip("/")
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="encore-")
+    if not current:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:

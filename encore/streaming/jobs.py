@@ -19,13 +19,14 @@ output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.columns import utc_date
 from encore.operators.catalogue import KEY, MSID, catalogue_keys
 from encore.operators.joins import lookup_join
 from encore.operators.personal import DEFAULT_N
+from encore.operators.popularity import number_bounded
 from encore.operators.plays import LISTENED, USER
 from encore.streaming.state import (
     BATCH,
@@ -219,9 +220,8 @@ def popularity_top_n(
             return spark.createDataFrame([], "rank int, track_key string, plays bigint")
         raise
     final = stored.where(F.col(BATCH) == stored.agg(F.max(BATCH)).scalar())
-    order = Window.orderBy(F.desc("plays"), F.asc(KEY))
-    return final.select(
-        F.row_number().over(order).alias("rank"), KEY, F.col("plays").cast("long")
+    return number_bounded(
+        final.select(KEY, F.col("plays").cast("long").alias("plays")), -F.col("plays"), [KEY, "plays"]
     )
 
 
