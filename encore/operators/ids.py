@@ -3,9 +3,10 @@
 A global ``row_number()`` pulls every row into one task.  Instead the rows are
 range-partitioned and sorted on the ordering columns, each row takes its
 position inside its partition, and each partition adds the row count of all
-partitions before it.  The per-partition counts are one number per partition,
-bounded by the partition count whatever the data size; they are gathered once
-and enter the plan as a literal array, so no join or window is needed.
+partitions before it.  The per-partition counts are one number per partition
+(and group), bounded by the partition count whatever the data size; they are
+gathered once and enter the plan as a literal map, so no join or window is
+needed.
 
 Range bounds come from sampling, so the sorted, position-tagged rows are
 checkpointed once: both the counts and the positions read the same
@@ -14,8 +15,6 @@ partitions, even after an executor is lost.
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,37 +22,63 @@ from encore.session import materialize
 
 _PART = "_part"
 _POS = "_pos"
+_GROUP = "_group"
+_SEP = "\u0001"
 
 
-def ordered_index(
+def numbered(
     df: DataFrame,
     order: list[Column],
     index_col: str = "idx",
+    restart_by: str | None = None,
     num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``index_col``: the 0-based position of each row in ``order``.
+) -> tuple[DataFrame, dict]:
+    """Add ``index_col``, the 0-based position of each row in ``order``, and
+    return the row count of each group.
 
-    Positions are dense (0..n-1).  Rows that tie on every ordering column get
-    distinct positions in an unspecified order, so callers order on a unique
-    combination when they need a deterministic result.
+    With ``restart_by`` (a non-NULL column that leads ``order``, with few
+    distinct values) numbering restarts at 0 for each of its values; the
+    returned dict maps each value (as text) to its row count, else ``""`` to
+    the total.  Positions are dense.  Rows that tie on every ordering column
+    get distinct positions in an unspecified order, so callers order on a
+    unique combination when they need a deterministic result.
     """
     if num_partitions:
         ranged = df.repartitionByRange(num_partitions, *order)
     else:
         ranged = df.repartitionByRange(*order)
+    group = F.col(restart_by).cast("string") if restart_by else F.lit("")
     tagged = ranged.sortWithinPartitions(*order).select(
         "*",
+        group.alias(_GROUP),
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_POS),
     )
     tagged = materialize(tagged)
 
-    counts = dict(tagged.groupBy(_PART).count().collect())
-    sizes = [counts.get(p, 0) for p in range(max(counts, default=-1) + 1)]
-    starts = [0, *accumulate(sizes)][:-1] or [0]
-    offset = F.element_at(F.array(*[F.lit(int(o)).cast("long") for o in starts]), F.col(_PART) + 1)
-    local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return tagged.select(*df.columns, (offset + local).cast("long").alias(index_col))
+    stats = tagged.groupBy(_GROUP, _PART).agg(
+        F.count(F.lit(1)).alias("n"), F.min(_POS).alias("first")
+    ).collect()
+    shifts, totals = {}, {}
+    for row in sorted(stats, key=lambda r: (r[_GROUP], r[_PART])):
+        before = totals.get(row[_GROUP], 0)
+        shifts[f"{row[_GROUP]}{_SEP}{row[_PART]}"] = before - row["first"]
+        totals[row[_GROUP]] = before + row["n"]
+    if not shifts:
+        return tagged.select(*df.columns, F.lit(None).cast("long").alias(index_col)), totals
+    table = F.create_map(*[v for k, n in shifts.items() for v in (F.lit(k), F.lit(int(n)).cast("long"))])
+    shift = F.element_at(table, F.concat_ws(_SEP, F.col(_GROUP), F.col(_PART).cast("string")))
+    return tagged.select(*df.columns, (F.col(_POS) + shift).cast("long").alias(index_col)), totals
+
+
+def ordered_index(
+    df: DataFrame,
+    order: list[Column],
+    index_col: str = "idx",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``index_col``: the dense 0-based position of each row in ``order``."""
+    return numbered(df, order, index_col, num_partitions=num_partitions)[0]
 
 
 def dense_ids(
