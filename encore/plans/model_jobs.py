@@ -154,14 +154,36 @@ def hybrid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Popularity fitted on each user's earlier plays, scored on their last fifth."""
+    """Popularity fitted on each user's earlier plays, scored on their last fifth.
+
+    The split is reduced once to (split, user, msid) play counts; the training
+    counts, the held-out truth and the held-out users all read that table, so
+    the per-user ordering runs once.
+    """
     tracks = read_tracks(spark, data_dir)
     split = holdout_split(read_interactions(spark, data_dir))
-    train = split.where(F.col("split") == "train").drop("split")
-    held = split.where(F.col("split") == "test").drop("split")
-    ranking = popularity.popularity_top_n(train, tracks)
-    scores = evaluation.evaluate_shared_list(ranking, held, tracks)
-    return evaluation.cohort_summary(scores, evaluation.test_users(held))
+    per_pair = split.groupBy("split", "user_id", "recording_msid").agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+    trained = per_pair.where(F.col("split") == "train")
+    key_counts = (
+        plays.join_catalogue(
+            trained.groupBy("recording_msid").agg(F.sum("plays").alias("plays")), tracks, "inner"
+        )
+        .groupBy("track_key")
+        .agg(F.sum("plays").cast("long").alias("plays"))
+    )
+    ranking = popularity.top_n(key_counts, "plays")
+    held = per_pair.where(F.col("split") == "test")
+    truth = (
+        plays.join_catalogue(held.select("user_id", "recording_msid", "plays"), tracks, "inner")
+        .groupBy("user_id", "track_key")
+        .agg(F.sum("plays").cast("long").alias("plays"))
+    )
+    scores = evaluation.per_user_scores(
+        evaluation.global_hits(ranking, truth), evaluation.truth_sizes(truth)
+    )
+    return evaluation.cohort_summary(scores, held.select("user_id").distinct())
 
 
 def kfold_evaluate(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:

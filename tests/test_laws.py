@@ -104,3 +104,15 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf0001, job):
 def test_per_user_top_n_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(model_jobs.personal_top_tracks(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_holdout_split_paths_agree(spark, sf0001):
+    from encore.operators.split import holdout_split
+    from encore.sources import read_interactions
+
+    log = read_interactions(spark, sf0001)
+    by_window = _rows(holdout_split(log))
+    by_sort = _rows(holdout_split(log, heavy_rows=20))
+    assert by_window == by_sort
+    mixed = _rows(holdout_split(log, heavy_rows=80))
+    assert mixed == by_window
