@@ -1,18 +1,36 @@
 """Streaming jobs over a dataset folder.
 
-Each job streams one play log of the folder in arrival order, keeps its state
-in a new folder under the session's shared checkpoint folder, runs until the
-log is consumed and returns the final state.  To resume an interrupted run,
-call the functions of ``encore.streaming.jobs`` with the same ``state_dir``.
+Each job streams one play log of the folder in arrival order, runs until the
+log is consumed and returns the final state.  Its state lives in a fixed
+folder under the session's shared checkpoint folder, named after the job, the
+dataset folder and the streaming code, so running the job again after a stop
+resumes where it stopped: files already committed are not read again and the
+final state is the same.  A change of the streaming code starts a new folder,
+because old state would not fit the new query.
 """
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.session import job_folder
+from encore.functions import columns
+from encore.operators import catalogue, joins
+from encore.session import shared_root
 from encore.sources import read_tracks
-from encore.streaming import jobs
+from encore.streaming import jobs, state
+
+STREAM_CODE = tuple(Path(m.__file__) for m in (jobs, state, catalogue, joins, columns))
+
+
+def job_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The state folder of one streaming job over one dataset folder."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8"))
+    for source in STREAM_CODE:
+        digest.update(source.read_bytes())
+    return f"{shared_root(spark)}/streams/{name}-{digest.hexdigest()[:16]}"
 
 INTERACTIONS_FILE = "interactions.parquet"
 TEST_FILE = "interactions_test.parquet"
@@ -27,7 +45,7 @@ def streaming_track_play_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.track_play_counts(
         _stream(spark, data_dir, INTERACTIONS_FILE),
         read_tracks(spark, data_dir),
-        job_folder(spark, "streaming-track-play-counts"),
+        job_folder(spark, "streaming-track-play-counts", data_dir),
     )
 
 
@@ -36,7 +54,7 @@ def streaming_interaction_matrix(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.interaction_matrix(
         _stream(spark, data_dir, INTERACTIONS_FILE),
         read_tracks(spark, data_dir),
-        job_folder(spark, "streaming-interaction-matrix"),
+        job_folder(spark, "streaming-interaction-matrix", data_dir),
     )
 
 
@@ -45,7 +63,7 @@ def streaming_daily_track_plays(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.daily_track_plays(
         _stream(spark, data_dir, INTERACTIONS_FILE),
         read_tracks(spark, data_dir),
-        job_folder(spark, "streaming-daily-track-plays"),
+        job_folder(spark, "streaming-daily-track-plays", data_dir),
     )
 
 
@@ -54,7 +72,7 @@ def streaming_popularity_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.popularity_top_n(
         _stream(spark, data_dir, INTERACTIONS_FILE),
         read_tracks(spark, data_dir),
-        job_folder(spark, "streaming-popularity-top-n"),
+        job_folder(spark, "streaming-popularity-top-n", data_dir),
     )
 
 
@@ -63,7 +81,7 @@ def streaming_resolve_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.resolve_quarantine(
         _stream(spark, data_dir, INTERACTIONS_FILE),
         read_tracks(spark, data_dir),
-        job_folder(spark, "streaming-resolve-quarantine"),
+        job_folder(spark, "streaming-resolve-quarantine", data_dir),
     )
 
 
@@ -72,7 +90,7 @@ def streaming_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ground_truth(
         _stream(spark, data_dir, TEST_FILE),
         read_tracks(spark, data_dir),
-        job_folder(spark, "streaming-ground-truth"),
+        job_folder(spark, "streaming-ground-truth", data_dir),
     )
 
 
@@ -81,5 +99,5 @@ def streaming_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.user_features(
         _stream(spark, data_dir, INTERACTIONS_FILE),
         read_tracks(spark, data_dir),
-        job_folder(spark, "streaming-user-features"),
+        job_folder(spark, "streaming-user-features", data_dir),
     )

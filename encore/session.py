@@ -10,7 +10,6 @@ because there the driver's disk is the only disk.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,11 +61,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint.
 

@@ -110,3 +110,15 @@ def test_resume_after_stop_counts_each_row_once(spark, sf001):
     _same(again, plays.track_play_counts(read_interactions(spark, sf001), tracks))
     rerun = jobs.track_play_counts(jobs.play_stream(spark, root), tracks, state)
     _same(rerun, plays.track_play_counts(read_interactions(spark, sf001), tracks))
+
+
+def test_registered_job_resumes_from_its_state(spark, sf001):
+    from encore.plans import stream_jobs
+
+    first = stream_jobs.streaming_track_play_counts(spark, sf001)
+    expected = normalized(first.collect())
+    again = stream_jobs.streaming_track_play_counts(spark, sf001)
+    assert normalized(again.collect()) == expected
+    assert expected == normalized(
+        plays.track_play_counts(read_interactions(spark, sf001), read_tracks(spark, sf001)).collect()
+    )
