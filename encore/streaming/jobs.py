@@ -19,6 +19,8 @@ output.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +61,15 @@ def play_stream(
     return reader.parquet(folder)
 
 
-def static_keys(tracks: DataFrame) -> DataFrame:
-    """The catalogue reduced to one row per msid, cached for the run and
-    broadcast when its checked size allows."""
+@contextmanager
+def static_keys(tracks: DataFrame):
+    """The catalogue reduced to one row per msid, cached for one run and
+    broadcast when its checked size allows; the cache is dropped afterwards."""
     keys = catalogue_keys(tracks).persist()
-    if keys.count() <= BROADCAST_ROWS:
-        return F.broadcast(keys)
-    return keys
+    try:
+        yield F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    finally:
+        keys.unpersist()
 
 
 def _aggregate(stream: DataFrame, keys: DataFrame, group, aggs, keep_orphans=False) -> DataFrame:
@@ -75,10 +79,8 @@ def _aggregate(stream: DataFrame, keys: DataFrame, group, aggs, keep_orphans=Fal
 
 def track_play_counts(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFrame:
     """Running resolved plays per key: ``track_key``, ``plays``."""
-    counts = _aggregate(
-        stream, static_keys(tracks), [KEY], [F.count(F.lit(1)).alias("plays")]
-    )
-    run_to_completion(counts, state_dir)
+    with static_keys(tracks) as keys:
+        run_to_completion(_aggregate(stream, keys, [KEY], [F.count(F.lit(1)).alias("plays")]), state_dir)
     return latest_state(
         stream.sparkSession, state_dir, [KEY], ["plays"], "track_key string, plays bigint"
     )
@@ -86,13 +88,11 @@ def track_play_counts(stream: DataFrame, tracks: DataFrame, state_dir: str) -> D
 
 def interaction_matrix(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFrame:
     """Running (user, key) play counts: ``user_id``, ``track_key``, ``plays``."""
-    counts = _aggregate(
-        stream.where(F.col(USER).isNotNull()),
-        static_keys(tracks),
-        [USER, KEY],
-        [F.count(F.lit(1)).alias("plays")],
-    )
-    run_to_completion(counts, state_dir)
+    with static_keys(tracks) as keys:
+        counts = _aggregate(
+            stream.where(F.col(USER).isNotNull()), keys, [USER, KEY], [F.count(F.lit(1)).alias("plays")]
+        )
+        run_to_completion(counts, state_dir)
     return latest_state(
         stream.sparkSession,
         state_dir,
@@ -105,10 +105,9 @@ def interaction_matrix(stream: DataFrame, tracks: DataFrame, state_dir: str) ->
 def daily_track_plays(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFrame:
     """Running plays per (UTC play date, key): ``play_date``, ``track_key``, ``plays``."""
     dated = stream.withColumn("play_date", utc_date(LISTENED))
-    counts = _aggregate(
-        dated, static_keys(tracks), ["play_date", KEY], [F.count(F.lit(1)).alias("plays")]
-    )
-    run_to_completion(counts, state_dir)
+    with static_keys(tracks) as keys:
+        counts = _aggregate(dated, keys, ["play_date", KEY], [F.count(F.lit(1)).alias("plays")])
+        run_to_completion(counts, state_dir)
     return latest_state(
         stream.sparkSession,
         state_dir,
@@ -124,14 +123,15 @@ def ground_truth(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFr
     Orphan plays are kept in the state under a NULL key so that a user whose
     plays are all orphans still has a row, with an empty set.
     """
-    counts = _aggregate(
-        stream.where(F.col(USER).isNotNull()),
-        static_keys(tracks),
-        [USER, KEY],
-        [F.count(F.lit(1)).alias("plays")],
-        keep_orphans=True,
-    )
-    run_to_completion(counts, state_dir)
+    with static_keys(tracks) as keys:
+        counts = _aggregate(
+            stream.where(F.col(USER).isNotNull()),
+            keys,
+            [USER, KEY],
+            [F.count(F.lit(1)).alias("plays")],
+            keep_orphans=True,
+        )
+        run_to_completion(counts, state_dir)
     state = latest_state(
         stream.sparkSession,
         state_dir,
@@ -151,17 +151,14 @@ def user_features(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataF
     """Running listening profiles: ``user_id``, ``plays``, ``distinct_tracks``,
     ``first_play``, ``last_play``.  The state is per (user, key), so distinct
     tracks need no distinct aggregate over the stream."""
-    stats = _aggregate(
-        stream.where(F.col(USER).isNotNull()),
-        static_keys(tracks),
-        [USER, KEY],
-        [
-            F.count(F.lit(1)).alias("plays"),
-            F.min(LISTENED).alias("first_play"),
-            F.max(LISTENED).alias("last_play"),
-        ],
-    )
-    run_to_completion(stats, state_dir)
+    aggs = [
+        F.count(F.lit(1)).alias("plays"),
+        F.min(LISTENED).alias("first_play"),
+        F.max(LISTENED).alias("last_play"),
+    ]
+    with static_keys(tracks) as keys:
+        stats = _aggregate(stream.where(F.col(USER).isNotNull()), keys, [USER, KEY], aggs)
+        run_to_completion(stats, state_dir)
     state = latest_state(
         stream.sparkSession,
         state_dir,
@@ -189,7 +186,6 @@ def popularity_top_n(
     is stored under its batch id, so a replayed batch rewrites its own list.
     """
     spark = stream.sparkSession
-    counts = _aggregate(stream, static_keys(tracks), [KEY], [F.count(F.lit(1)).alias("plays")])
     lists = f"{state_dir.rstrip('/')}/lists"
     updates = updates_path(state_dir)
 
@@ -212,7 +208,9 @@ def popularity_top_n(
         best = pool.orderBy(F.desc("plays"), F.asc(KEY)).limit(n)
         write_batch(best, lists, batch_id)
 
-    run_to_completion(counts, state_dir, on_batch=on_batch)
+    with static_keys(tracks) as keys:
+        counts = _aggregate(stream, keys, [KEY], [F.count(F.lit(1)).alias("plays")])
+        run_to_completion(counts, state_dir, on_batch=on_batch)
     try:
         stored = spark.read.parquet(lists)
     except Exception as err:
@@ -254,6 +252,7 @@ def resolve_quarantine(stream: DataFrame, tracks: DataFrame, state_dir: str) ->
         tagged.unpersist()
 
     run_to_completion(stream, state_dir, on_batch=on_batch, output_mode="append")
+    keys.unpersist()
     try:
         return spark.read.parquet(good_dir).drop(BATCH).select(*columns, KEY)
     except Exception as err:
