@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from encore.plans import catalogue_jobs, model_jobs, popularity_jobs
+from encore.plans import catalogue_jobs, model_jobs, popularity_jobs, stream_jobs
 from oracle import normalized
 
 
@@ -116,3 +116,17 @@ def test_holdout_split_paths_agree(spark, sf0001):
     assert by_window == by_sort
     mixed = _rows(holdout_split(log, heavy_rows=80))
     assert mixed == by_window
+
+
+def test_play_dates_are_utc_whatever_the_session_time_zone(spark, sf001):
+    from encore.plans.reference_sql import reference_sql
+    from oracle import assert_same
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for name in ("popularity_time_weighted", "streaming_daily_track_plays"):
+            job = getattr(popularity_jobs, name, None) or getattr(stream_jobs, name)
+            assert_same(job(spark, sf001), reference_sql()[name], sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
