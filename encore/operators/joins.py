@@ -61,14 +61,18 @@ def lookup_join(
     The result equals ``facts.join(dim, key, how)``; only the physical plan
     differs.  ``hot_keys=0`` and ``broadcast_rows=0`` give the plain join.
     ``dim_rows_bound``, an upper bound on the rows of ``dim`` known from its
-    inputs (such as the row count of the table it aggregates), saves the
-    size check when it is small enough.
+    inputs (such as the row count of the table it aggregates), replaces the
+    size check: within the limit the dimension is broadcast, beyond it the
+    hot-key split is used without computing the dimension an extra time.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if broadcast_rows > 0:
-        known_small = dim_rows_bound is not None and dim_rows_bound <= broadcast_rows
-        if known_small or fits_in_broadcast(dim, broadcast_rows):
+        if dim_rows_bound is not None:
+            small = dim_rows_bound <= broadcast_rows
+        else:
+            small = fits_in_broadcast(dim, broadcast_rows)
+        if small:
             return facts.join(F.broadcast(dim), key, how)
     if hot_keys <= 0:
         return facts.join(dim, key, how)
