@@ -52,14 +52,15 @@ def lookup_join(
     key: str,
     how: str = "left",
     hot_keys: int = DEFAULT_HOT_KEYS,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
     dim_rows_bound: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key``, where ``dim`` has one row per key.
 
     ``how`` is one of ``left``, ``inner``, ``left_semi`` and ``left_anti``.
     The result equals ``facts.join(dim, key, how)``; only the physical plan
-    differs.  ``hot_keys=0`` and ``broadcast_rows=0`` give the plain join.
+    differs.  ``broadcast_rows`` defaults to the module's ``BROADCAST_ROWS``;
+    ``hot_keys=0`` and ``broadcast_rows=0`` give the plain join.
     ``dim_rows_bound``, an upper bound on the rows of ``dim`` known from its
     inputs (such as the row count of the table it aggregates), replaces the
     size check: within the limit the dimension is broadcast, beyond it the
@@ -67,6 +68,8 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    if broadcast_rows is None:
+        broadcast_rows = BROADCAST_ROWS
     if broadcast_rows > 0:
         if dim_rows_bound is not None:
             small = dim_rows_bound <= broadcast_rows

@@ -130,3 +130,21 @@ def test_play_dates_are_utc_whatever_the_session_time_zone(spark, sf001):
             assert_same(job(spark, sf001), reference_sql()[name], sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["popularity_evaluation", "resolve_interactions", "holdout_split", "rerank_unseen", "clean_interactions"],
+)
+def test_jobs_agree_when_nothing_is_broadcast(spark, sf001, monkeypatch, name):
+    """With the broadcast limit at 0 every lookup takes the hot-key split path,
+    the one large catalogues and user tables take."""
+    from encore.operators import joins
+    from encore.plans.reference_sql import reference_sql
+    from oracle import assert_same
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    job = None
+    for module in (popularity_jobs, catalogue_jobs, model_jobs):
+        job = job or getattr(module, name, None)
+    assert_same(job(spark, sf001), reference_sql()[name], sf001)
