@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import keep_unions_unpartitioned
+
 DEFAULT_HOT_KEYS = 256
 BROADCAST_ROWS = 500_000
 
@@ -80,6 +82,7 @@ def lookup_join(
     if hot_keys <= 0:
         return facts.join(dim, key, how)
 
+    keep_unions_unpartitioned(facts.sparkSession)
     hot = F.broadcast(hot_key_set(facts, key, hot_keys))
     keyed = facts.where(F.col(key).isNotNull())
     hot_facts = keyed.join(hot, key, "left_semi")

@@ -20,8 +20,24 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # checkpoint files of DataFrames that are no longer referenced are removed
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # see keep_unions_unpartitioned
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
+UNION_PARTITIONING = "spark.sql.unionOutputPartitioning"
+
+
+def keep_unions_unpartitioned(spark: SparkSession) -> None:
+    """Turn off the reuse of a union's input partitioning for this session.
+
+    With it on, Spark can treat the union of two inputs that are each
+    hash-partitioned on a column as partitioned on that column and skip the
+    shuffle of a following aggregation.  On plans where both inputs come from
+    one reused exchange this merged groups wrongly (a user counted twice), so
+    jobs that union separately joined parts of one table call this first.
+    """
+    spark.conf.set(UNION_PARTITIONING, "false")
+
 
 def build_session(
     master: str | None = None, app_name: str = "encore", conf: dict | None = None

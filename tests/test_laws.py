@@ -134,7 +134,15 @@ def test_play_dates_are_utc_whatever_the_session_time_zone(spark, sf001):
 
 @pytest.mark.parametrize(
     "name",
-    ["popularity_evaluation", "resolve_interactions", "holdout_split", "rerank_unseen", "clean_interactions"],
+    [
+        "popularity_evaluation",
+        "resolve_interactions",
+        "holdout_split",
+        "holdout_popularity_evaluation",
+        "rerank_unseen",
+        "clean_interactions",
+        "ground_truth",
+    ],
 )
 def test_jobs_agree_when_nothing_is_broadcast(spark, sf001, monkeypatch, name):
     """With the broadcast limit at 0 every lookup takes the hot-key split path,
