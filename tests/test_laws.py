@@ -156,3 +156,17 @@ def test_jobs_agree_when_nothing_is_broadcast(spark, sf001, monkeypatch, name):
     for module in (popularity_jobs, catalogue_jobs, model_jobs):
         job = job or getattr(module, name, None)
     assert_same(job(spark, sf001), reference_sql()[name], sf001)
+
+
+@pytest.mark.parametrize("name", ["track_play_counts", "ground_truth", "orphan_report", "user_features"])
+def test_odd_rows_agree_when_nothing_is_broadcast(spark, odd_dir, monkeypatch, name):
+    """NULL keys, repeated rows and repeated catalogue msids on the hot-key split path."""
+    from encore.operators import joins
+    from encore.plans.reference_sql import reference_sql
+    from oracle import assert_same
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    job = None
+    for module in (popularity_jobs, catalogue_jobs, model_jobs):
+        job = job or getattr(module, name, None)
+    assert_same(job(spark, odd_dir), reference_sql()[name], odd_dir)
