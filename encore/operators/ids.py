@@ -5,8 +5,8 @@ range-partitioned and sorted on the ordering columns, each row takes its
 position inside its partition, and each partition adds the row count of all
 partitions before it.  The per-partition counts are one number per partition
 (and group), bounded by the partition count whatever the data size; they are
-gathered once and enter the plan as a literal map, so no join or window is
-needed.
+gathered once and enter the plan as a constant array indexed by partition, so no
+join, window or search is needed.
 
 Range bounds come from sampling, so the sorted, position-tagged rows are
 checkpointed once: both the counts and the positions read the same
@@ -23,7 +23,16 @@ from encore.session import materialize
 _PART = "_part"
 _POS = "_pos"
 _GROUP = "_group"
-_SEP = "\u0001"
+
+
+def _by_partition(shifts: dict[int, int]) -> Column:
+    """The shift of the row's partition, read by position from a constant array.
+
+    The array is folded into one literal, so a lookup costs the same for any
+    number of partitions.
+    """
+    values = ",".join(str(shifts.get(part, 0)) for part in range(max(shifts) + 1))
+    return F.get(F.split(F.lit(values), ",").cast("array<bigint>"), F.col(_PART))
 
 
 def numbered(
@@ -62,12 +71,11 @@ def numbered(
     shifts, totals = {}, {}
     for row in sorted(stats, key=lambda r: (r[_GROUP], r[_PART])):
         before = totals.get(row[_GROUP], 0)
-        shifts[f"{row[_GROUP]}{_SEP}{row[_PART]}"] = before - row["first"]
+        shifts.setdefault(row[_GROUP], {})[row[_PART]] = before - row["first"]
         totals[row[_GROUP]] = before + row["n"]
-    if not shifts:
-        return tagged.select(*df.columns, F.lit(None).cast("long").alias(index_col)), totals
-    table = F.create_map(*[v for k, n in shifts.items() for v in (F.lit(k), F.lit(int(n)).cast("long"))])
-    shift = F.element_at(table, F.concat_ws(_SEP, F.col(_GROUP), F.col(_PART).cast("string")))
+    shift = F.lit(None).cast("long")
+    for value, by_part in shifts.items():
+        shift = F.when(F.col(_GROUP) == value, _by_partition(by_part)).otherwise(shift)
     return tagged.select(*df.columns, (F.col(_POS) + shift).cast("long").alias(index_col)), totals
 
 
