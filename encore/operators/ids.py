@@ -25,14 +25,14 @@ _POS = "_pos"
 _GROUP = "_group"
 
 
-def _by_partition(shifts: dict[int, int]) -> Column:
-    """The shift of the row's partition, read by position from a constant array.
+def value_by_partition(values: dict[int, int], partition: str) -> Column:
+    """The value of the row's partition number, read by position from a constant array.
 
     The array is folded into one literal, so a lookup costs the same for any
     number of partitions.
     """
-    values = ",".join(str(shifts.get(part, 0)) for part in range(max(shifts) + 1))
-    return F.get(F.split(F.lit(values), ",").cast("array<bigint>"), F.col(_PART))
+    listed = ",".join(str(values.get(part, 0)) for part in range(max(values, default=0) + 1))
+    return F.get(F.split(F.lit(listed), ",").cast("array<bigint>"), F.col(partition))
 
 
 def numbered(
@@ -75,7 +75,7 @@ def numbered(
         totals[row[_GROUP]] = before + row["n"]
     shift = F.lit(None).cast("long")
     for value, by_part in shifts.items():
-        shift = F.when(F.col(_GROUP) == value, _by_partition(by_part)).otherwise(shift)
+        shift = F.when(F.col(_GROUP) == value, value_by_partition(by_part, _PART)).otherwise(shift)
     return tagged.select(*df.columns, (F.col(_POS) + shift).cast("long").alias(index_col)), totals
 
 
