@@ -102,6 +102,8 @@ class PairEncoder:
         return ids
 
     def _chunk(self, chunk: bytes) -> list[int]:
+        if chunk.isalpha():  # ASCII letters only: nothing to normalise but the case, nothing to cut
+            return self._word(chunk.decode().lower())
         ids: list[int] = []
         for part in self._cut.split(chunk.decode()) if self._cut else [chunk.decode()]:
             if part in self._special:

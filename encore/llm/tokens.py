@@ -9,12 +9,13 @@ the ids of the chunks it has seen; the store is emptied when it holds
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 MAX_CHUNKS = 700_000
+_MARKS = tuple(".,;:!?")
 #: White space other than a single space or line feed between words.
 _IRREGULAR = ["  ", "\n\n", " \n", "\n "] + [
     c for c in map(chr, [*range(9, 14), *range(28, 32), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -37,24 +38,41 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 class _Chunks(dict):
-    """Ids of chunks as little-endian 32-bit integers, encoded when first asked for."""
+    """Ids of chunks as little-endian 32-bit integers, encoded when first asked for.
 
-    def __init__(self, path: str):
+    A word of ASCII letters needs no normalising beyond its case and isn't cut, so
+    the tokenizer's merge model gets it directly; a mark after such a word is a
+    word of its own.  All else goes through the whole tokenizer.
+    """
+
+    def __init__(self, path: str, spaced: bool):
         self.tokenizer = load_tokenizer(path)
+        self._merge, self._spaced = self.tokenizer.model.tokenize, spaced
 
-    def __missing__(self, chunk: bytes | str) -> bytes:
+    def __missing__(self, chunk: str | bytes) -> bytes:
         if len(self) >= MAX_CHUNKS:
             self.clear()
-        text = chunk if isinstance(chunk, str) else chunk.decode()
-        ids = self[chunk] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        text = chunk if self._spaced else chunk.decode()
+        word = text.removeprefix(" ") if self._spaced else text
+        if word.isascii() and word.isalpha():
+            ids = _packed([t.id for t in self._merge(text.replace(" ", "\u0120") if self._spaced else word.lower())])
+        elif word[-1:] in _MARKS and word[:-1].isascii() and word[:-1].isalpha():
+            ids = self[chunk[:-1]] + self[chunk[-1:]]
+        else:
+            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[chunk] = ids
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encode with a tokenizer that drops white space: chunks are what lies between it."""
 
     def __init__(self, path: str):
-        self._chunks = _Chunks(path)
+        self._chunks = _Chunks(path, spaced=False)
 
     def __call__(self, text: str) -> bytes:
         return b"".join(map(self._chunks.__getitem__, text.encode().split()))
@@ -68,11 +86,10 @@ class SpacedEncoder:
     """
 
     def __init__(self, path: str):
-        self._chunks = _Chunks(path)
+        self._chunks = _Chunks(path, spaced=True)
 
     def __call__(self, text: str) -> bytes:
         if any(found in text for found in _IRREGULAR):
-            ids = self._chunks.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
+            return _packed(self._chunks.tokenizer.encode(text, add_special_tokens=False).ids)
         chunks = text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
         return b"".join(map(self._chunks.__getitem__, chunks))
