@@ -148,7 +148,7 @@ def _predict(path: str, languages: list[str], chances: np.ndarray):
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                lists = [words_of(t) if any(map(str.isalpha, t)) else [] for t in texts]
+                lists = [words_of(t) if languages and any(map(str.isalpha, t)) else [] for t in texts]
                 if len(known) > MAX_CHUNKS:
                     known, scores = {}, scores[:0]
                 fresh = list(set().union(*lists) - known.keys())
@@ -157,7 +157,7 @@ def _predict(path: str, languages: list[str], chances: np.ndarray):
                     scores = np.concatenate((scores, word_scores(fresh, chances, path)))
                 found, sure = [], []
                 for words in lists:
-                    if not words or not languages:
+                    if not words:
                         found.append(UNDETERMINED)
                         sure.append(0.0)
                         continue
