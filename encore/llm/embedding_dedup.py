@@ -43,7 +43,7 @@ def fit_rotations(sample: np.ndarray, bits: int, seed: int = 42) -> tuple[np.nda
     """
     mean = sample.mean(axis=0)
     centred = sample - mean
-    axes = np.linalg.svd(centred, full_matrices=True)[2].T if len(sample) else np.eye(len(mean))
+    axes = np.linalg.eigh(centred.T @ centred)[1]
     projected = centred @ axes
     rng, columns = np.random.default_rng(seed), []
     while sum(c.shape[1] for c in columns) < bits:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.tokens import MAX_CHUNKS, load_tokenizer
+from encore.llm.tokens import MAX_CHUNKS, byte_characters, load_tokenizer
 from encore.llm.words import PrefixHash, seeded
 
 UNDETERMINED = "und"
@@ -40,9 +40,7 @@ def words_of(text: str) -> list[bytes]:
 @lru_cache(maxsize=2)
 def _pieces(path: str) -> np.ndarray:
     """Hashes of the vocabulary's pieces, sorted; one that ends a word is one higher."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    byte_of = {c: b for b, c in byte_characters().items()}
     found = set()
     for token in load_tokenizer(path).get_vocab(with_added_tokens=False):
         plain = token.removesuffix("</w>")

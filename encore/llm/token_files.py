@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tokens import SpacedEncoder
+from encore.llm.tokens import spaced_encoder
 from encore.operators.ids import value_by_partition
 from encore.session import shared_root
 
@@ -66,7 +66,7 @@ def _chunks(path: str, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = SpacedEncoder(path), TaskContext.get().partitionId()
+        encode, part = spaced_encoder(path), TaskContext.get().partitionId()
         first, docs, held = 0, [], []
 
         def chunk() -> pa.RecordBatch:

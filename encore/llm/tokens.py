@@ -37,10 +37,19 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def byte_characters() -> dict[int, str]:
+    """The characters that stand for bytes in vocabularies of byte-level tokenizers:
+    printable ones for themselves, the others for those from U+0100 on, in order."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 class _Chunks(dict):
     """Ids of chunks as little-endian 32-bit integers, encoded when first asked for.
 
-    A word of ASCII letters needs no normalising beyond its case and isn't cut, so
+    A word of Latin letters needs no normalising beyond its case and isn't cut, so
     the tokenizer's merge model gets it directly; a mark after such a word is a
     word of its own.  All else goes through the whole tokenizer.
     """
@@ -52,18 +61,24 @@ class _Chunks(dict):
     def __missing__(self, chunk: str | bytes) -> bytes:
         if len(self) >= MAX_CHUNKS:
             self.clear()
-        text = chunk if self._spaced else chunk.decode()
+        text = chunk if self._spaced else chunk.decode().lower()
         word = text.removeprefix(" ") if self._spaced else text
-        if word.isascii() and word.isalpha():
-            ids = _packed([t.id for t in self._merge(text.replace(" ", "\u0120") if self._spaced else word.lower())])
-        elif word[-1:] in _MARKS and word[:-1].isascii() and word[:-1].isalpha():
+        if _is_latin(word):
+            ids = _packed([t.id for t in self._merge(text.encode().decode("latin-1").translate(byte_characters()))])
+        elif word[-1:] in _MARKS and _is_latin(word[:-1]):
             ids = self[chunk[:-1]] + self[chunk[-1:]]
         else:
+            text = chunk if self._spaced else chunk.decode()
             ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[chunk] = ids
         return ids
 
 
+def _is_latin(word: str) -> bool:
+    """Whether a word has letters only, all of them in the basic Latin blocks."""
+    return word.isalpha() and max(word) < "\u0250"
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -93,3 +108,15 @@ class SpacedEncoder:
             return _packed(self._chunks.tokenizer.encode(text, add_special_tokens=False).ids)
         chunks = text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
         return b"".join(map(self._chunks.__getitem__, chunks))
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The process's encoder for ``path``; tasks of one worker share what it has seen."""
+    return WordEncoder(path)
+
+
+@lru_cache(maxsize=2)
+def spaced_encoder(path: str) -> SpacedEncoder:
+    """The process's encoder for ``path``; tasks of one worker share what it has seen."""
+    return SpacedEncoder(path)
