@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.tokens import MAX_CHUNKS, load_tokenizer
+from encore.llm.tokens import Chunks, load_tokenizer
 
 _NO_MERGE = 1 << 62
 
@@ -91,21 +92,15 @@ class PairEncoder:
         self._normalise, self._split = tokenizer.normalizer, tokenizer.pre_tokenizer
         names = {i: t for t, i in [*vocabulary.items(), *self._special.items()]}
         self._tokens = [names.get(i, "") for i in range(max(names) + 1)]
-        self._chunks: dict[bytes, list[int]] = {}
-        self._words: dict[str, list[int]] = {}
+        self._chunks = Chunks(self._word, self._text, spaced=False)
 
     def _word(self, word: str) -> list[int]:
-        ids = self._words.get(word)
-        if ids is None:
-            symbols = [self._vocabulary[c] for c in word[:-1]] + [self._vocabulary[word[-1] + self._suffix]]
-            ids = self._words[word] = merge_pairs(symbols, self._ranks)
-        return ids
+        symbols = [self._vocabulary[c] for c in word[:-1]] + [self._vocabulary[word[-1] + self._suffix]]
+        return merge_pairs(symbols, self._ranks)
 
-    def _chunk(self, chunk: bytes) -> list[int]:
-        if chunk.isalpha():  # ASCII letters only: nothing to normalise but the case, nothing to cut
-            return self._word(chunk.decode().lower())
+    def _text(self, text: str) -> list[int]:
         ids: list[int] = []
-        for part in self._cut.split(chunk.decode()) if self._cut else [chunk.decode()]:
+        for part in self._cut.split(text) if self._cut else [text]:
             if part in self._special:
                 ids.append(self._special[part])
             elif part:
@@ -114,16 +109,8 @@ class PairEncoder:
         return ids
 
     def encode(self, text: str) -> list[int]:
-        ids, known = [], self._chunks
-        for chunk in text.encode().split():
-            found = known.get(chunk)
-            if found is None:
-                if len(known) >= MAX_CHUNKS:
-                    known.clear()
-                    self._words.clear()
-                found = known[chunk] = self._chunk(chunk)
-            ids += found
-        return ids
+        packed = b"".join(map(self._chunks.__getitem__, text.encode().split()))
+        return list(struct.unpack(f"<{len(packed) // 4}I", packed))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of ``ids`` joined by spaces, special ones included, as this

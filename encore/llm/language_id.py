@@ -25,6 +25,7 @@ SAMPLE_TEXTS = 300
 SAMPLE_WORDS = 100_000
 FIT_ROUNDS = 3
 MAX_PIECE_BYTES = 8
+SLICE_TEXTS = 2_000
 _FIT_WORD_BYTES = 24
 _TINY = 1e-100
 
@@ -143,8 +144,8 @@ def _predict(path: str, languages: list[str], chances: np.ndarray):
         known: dict[bytes, int] = {}
         scores = np.empty((0, len(languages)))
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
+            for begin in range(0, batch.num_rows, SLICE_TEXTS):
+                part = batch.slice(begin, SLICE_TEXTS)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 lists = [words_of(t) if languages and any(map(str.isalpha, t)) else [] for t in texts]
                 if len(known) > MAX_CHUNKS:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MAX_CHUNKS = 700_000
+MAX_CHUNKS = 2_000_000
 _MARKS = tuple(".,;:!?")
 #: White space other than a single space or line feed between words.
 _IRREGULAR = ["  ", "\n\n", " \n", "\n "] + [
@@ -46,17 +47,26 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
-class _Chunks(dict):
+class Chunks(dict):
     """Ids of chunks as little-endian 32-bit integers, encoded when first asked for.
 
+    ``merge`` gives the ids of one word in the vocabulary's characters, ``encode``
+    those of any text; ``spaced`` chunks are strings with the space before them,
+    others are bytes without white space whose case doesn't matter.
+
     A word of Latin letters needs no normalising beyond its case and isn't cut, so
-    the tokenizer's merge model gets it directly; a mark after such a word is a
-    word of its own.  All else goes through the whole tokenizer.
+    it is merged directly; a mark after such a word is a
+    word of its own.  All else is encoded as a text.
     """
 
-    def __init__(self, path: str, spaced: bool):
-        self.tokenizer = load_tokenizer(path)
-        self._merge, self._spaced = self.tokenizer.model.tokenize, spaced
+    def __init__(self, merge: Callable[[str], list[int]], encode: Callable[[str], list[int]], spaced: bool):
+        self._merge, self._encode, self._spaced = merge, encode, spaced
+
+    @classmethod
+    def of(cls, path: str, spaced: bool) -> Chunks:
+        tokenizer = load_tokenizer(path)
+        merge = tokenizer.model.tokenize
+        return cls(lambda word: [t.id for t in merge(word)], _whole(tokenizer), spaced)
 
     def __missing__(self, chunk: str | bytes) -> bytes:
         if len(self) >= MAX_CHUNKS:
@@ -64,16 +74,20 @@ class _Chunks(dict):
         text = chunk if self._spaced else chunk.decode().lower()
         word = text.removeprefix(" ") if self._spaced else text
         if _is_latin(word):
-            ids = _packed([t.id for t in self._merge(text.encode().decode("latin-1").translate(byte_characters()))])
+            ids = _packed(self._merge(text.encode().decode("latin-1").translate(byte_characters())))
         elif word[-1:] in _MARKS and _is_latin(word[:-1]):
             ids = self[chunk[:-1]] + self[chunk[-1:]]
         else:
             text = chunk if self._spaced else chunk.decode()
-            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            ids = _packed(self._encode(text))
         self[chunk] = ids
         return ids
 
 
+def _whole(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _is_latin(word: str) -> bool:
     """Whether a word has letters only, all of them in the basic Latin blocks."""
     return word.isalpha() and max(word) < "\u0250"
@@ -87,7 +101,7 @@ class WordEncoder:
     """Encode with a tokenizer that drops white space: chunks are what lies between it."""
 
     def __init__(self, path: str):
-        self._chunks = _Chunks(path, spaced=False)
+        self._chunks = Chunks.of(path, spaced=False)
 
     def __call__(self, text: str) -> bytes:
         return b"".join(map(self._chunks.__getitem__, text.encode().split()))
@@ -101,11 +115,11 @@ class SpacedEncoder:
     """
 
     def __init__(self, path: str):
-        self._chunks = _Chunks(path, spaced=True)
+        self._chunks, self._encode = Chunks.of(path, spaced=True), _whole(load_tokenizer(path))
 
     def __call__(self, text: str) -> bytes:
         if any(found in text for found in _IRREGULAR):
-            return _packed(self._chunks.tokenizer.encode(text, add_special_tokens=False).ids)
+            return _packed(self._encode(text))
         chunks = text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
         return b"".join(map(self._chunks.__getitem__, chunks))
 
