@@ -45,17 +45,14 @@ PLAY_SCHEMA = "user_id bigint, recording_msid string, listened_at timestamp, ins
 def play_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     schema: str | None = None,
 ) -> DataFrame:
     """A play log as a stream of Parquet files, oldest first.
 
-    ``file_glob`` limits the stream to matching file names in ``folder``.
+    ``folder`` may be a pattern that matches files or folders.
     """
     reader = spark.readStream.schema(schema or PLAY_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)

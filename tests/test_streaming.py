@@ -122,3 +122,43 @@ def test_registered_job_resumes_from_its_state(spark, sf001):
     assert expected == normalized(
         plays.track_play_counts(read_interactions(spark, sf001), read_tracks(spark, sf001)).collect()
     )
+
+
+def test_registered_jobs_follow_their_inputs(spark, sf0001, tmp_path):
+    """A log as one file, as a folder, with more files, replaced, and under a changed catalogue."""
+    from encore.plans import popularity_jobs, stream_jobs
+
+    def check():
+        for streamed, batch in (
+            (stream_jobs.streaming_track_play_counts, popularity_jobs.track_play_counts),
+            (stream_jobs.streaming_ground_truth, popularity_jobs.ground_truth),
+        ):
+            want = batch(spark, str(tmp_path))
+            got = streamed(spark, str(tmp_path)).select(*want.columns)
+            assert want.count() and normalized(got.collect()) == normalized(want.collect())
+
+    log, more = read_interactions(spark, sf0001).randomSplit([0.6, 0.4], seed=1)
+    tracks = read_tracks(spark, sf0001)
+    single = pq.read_table(f"{sf0001}/interactions_test.parquet")
+    pq.write_table(single, tmp_path / "interactions_test.parquet", coerce_timestamps="us")
+    tracks.write.parquet(str(tmp_path / "tracks.parquet"))
+    log.repartition(2).write.parquet(str(tmp_path / "interactions.parquet"))
+    check()
+    more.write.mode("append").parquet(str(tmp_path / "interactions.parquet"))
+    check()
+    more.write.mode("overwrite").parquet(str(tmp_path / "interactions.parquet"))
+    check()
+    pq.write_table(single.slice(0, single.num_rows // 2), tmp_path / "interactions_test.parquet", coerce_timestamps="us")
+    check()
+    tracks.where("recording_msid > '8'").write.mode("overwrite").parquet(str(tmp_path / "tracks.parquet"))
+    check()
+
+
+def test_registered_jobs_need_all_log_columns(spark, sf0001, tmp_path):
+    from encore.plans import stream_jobs
+    from encore.sources.parquet import MissingColumnsError
+
+    read_tracks(spark, sf0001).write.parquet(str(tmp_path / "tracks.parquet"))
+    read_interactions(spark, sf0001).drop("listened_at").write.parquet(str(tmp_path / "interactions.parquet"))
+    with pytest.raises(MissingColumnsError):
+        stream_jobs.streaming_track_play_counts(spark, str(tmp_path))
