@@ -2,8 +2,9 @@
 
 Tokenizers of the ``tokenizers`` library never merge across the start of a word,
 so a text's ids are those of its chunks in a row.  Words repeat, so a task keeps
-the ids of the chunks it has seen; the store is emptied when it holds
-``MAX_CHUNKS``, which bounds memory and changes no result.
+the ids of the chunks it has seen.  The store holds at most ``MAX_CHUNKS``: when half
+of these are new, those not asked for since the last time are forgotten, which bounds
+memory and changes no result.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MAX_CHUNKS = 2_000_000
+MAX_CHUNKS = 1_000_000
 _MARKS = tuple(".,;:!?")
 #: White space other than a single space or line feed between words.
 _IRREGULAR = ["  ", "\n\n", " \n", "\n "] + [
@@ -61,6 +62,7 @@ class Chunks(dict):
 
     def __init__(self, merge: Callable[[str], list[int]], encode: Callable[[str], list[int]], spaced: bool):
         self._merge, self._encode, self._spaced = merge, encode, spaced
+        self._older: dict[str | bytes, bytes] = {}
 
     @classmethod
     def of(cls, path: str, spaced: bool) -> Chunks:
@@ -69,8 +71,12 @@ class Chunks(dict):
         return cls(lambda word: [t.id for t in merge(word)], _whole(tokenizer), spaced)
 
     def __missing__(self, chunk: str | bytes) -> bytes:
-        if len(self) >= MAX_CHUNKS:
+        if len(self) >= MAX_CHUNKS // 2:
+            self._older = dict(self)
             self.clear()
+        if (ids := self._older.pop(chunk, None)) is not None:
+            self[chunk] = ids
+            return ids
         text = chunk if self._spaced else chunk.decode().lower()
         word = text.removeprefix(" ") if self._spaced else text
         if _is_latin(word):
