@@ -25,7 +25,7 @@ SAMPLE_TEXTS = 300
 SAMPLE_WORDS = 100_000
 FIT_ROUNDS = 3
 MAX_PIECE_BYTES = 8
-SLICE_TEXTS = 2_000
+SLICE_TEXTS = 500
 _FIT_WORD_BYTES = 24
 _TINY = 1e-100
 

@@ -16,7 +16,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 500_000
 _MARKS = tuple(".,;:!?")
 #: White space other than a single space or line feed between words.
 _IRREGULAR = ["  ", "\n\n", " \n", "\n "] + [
