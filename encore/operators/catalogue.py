@@ -61,6 +61,23 @@ def track_mapping(tracks: DataFrame) -> DataFrame:
     return keys.join(ids, KEY).select(MSID, KEY, "track_id")
 
 
+def mapping_drift(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Msids whose key or id differs between two mappings, or that only one holds.
+
+    Columns: recording_msid, previous_key, previous_id, track_key, track_id; NULL on
+    the side that lacks the msid.
+    """
+    before = previous.select(
+        MSID, F.col(KEY).alias("previous_key"), F.col("track_id").alias("previous_id")
+    )
+    same = F.col("previous_key").eqNullSafe(F.col(KEY)) & F.col("previous_id").eqNullSafe(F.col("track_id"))
+    return (
+        before.join(current, MSID, "full")
+        .where(~same)
+        .select(MSID, "previous_key", "previous_id", KEY, "track_id")
+    )
+
+
 def clean_catalogue(tracks: DataFrame) -> DataFrame:
     """One row per non-NULL msid with the smallest non-NULL value of each column."""
     extra = [c for c in tracks.columns if c not in (MSID,)]

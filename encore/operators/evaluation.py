@@ -229,18 +229,51 @@ def cold_start_interactions(train_plays: DataFrame, test_plays: DataFrame) -> Da
     return lookup_join(test_plays, cold, USER, "left_semi")
 
 
+def training_activity(train_plays: DataFrame, test_plays: DataFrame) -> DataFrame:
+    """``user_id``, ``train_rows``: raw training rows of every test user, zero included."""
+    return (
+        test_users(test_plays)
+        .join(user_row_counts(train_plays), USER, "left")
+        .select(USER, F.coalesce("rows", F.lit(0)).cast("long").alias("train_rows"))
+    )
+
+
+def activity_bands(train_plays: DataFrame, test_plays: DataFrame) -> DataFrame:
+    """``user_id``, ``band`` of every test user by raw training rows: ``cold`` (none),
+    ``under_5``, ``under_50`` or ``more``."""
+    rows = F.col("train_rows")
+    band = F.when(rows == 0, "cold").when(rows < 5, "under_5").when(rows < 50, "under_50").otherwise("more")
+    return training_activity(train_plays, test_plays).select(USER, band.alias("band"))
+
+
+def banded_means(scores: dict[str, DataFrame], bands: DataFrame, ks: Sequence[int] = KS) -> DataFrame:
+    """``band``, ``k``, ``n_users`` and, for each named model, ``<name>_map`` and ``<name>_ndcg``.
+
+    Means are over all users of a band; users without a score count as zero.
+    """
+    grid = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
+    out = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n_users")).select("band", grid, "n_users")
+    for name, per_user in scores.items():
+        sums = (
+            per_user.join(bands, USER)
+            .groupBy("band", "k")
+            .agg(F.sum("ap").alias(f"{name}_map"), F.sum("ndcg").alias(f"{name}_ndcg"))
+        )
+        out = out.join(sums, ["band", "k"], "left")
+    means = [
+        (F.coalesce(f"{name}_{metric}", F.lit(0.0)) / F.col("n_users")).alias(f"{name}_{metric}")
+        for name in scores
+        for metric in ("map", "ndcg")
+    ]
+    return out.select("band", F.col("k").cast("int").alias("k"), "n_users", *means)
+
+
 def low_activity_cohort(
     train_plays: DataFrame, test_plays: DataFrame, min_interactions: int = 5
 ) -> DataFrame:
     """``user_id``, ``train_rows``: test users with fewer than ``min_interactions``
     raw training rows, zero included.  A threshold of 1 gives the cold users."""
-    counts = user_row_counts(train_plays)
-    return (
-        test_users(test_plays)
-        .join(counts, USER, "left")
-        .select(USER, F.coalesce("rows", F.lit(0)).cast("long").alias("train_rows"))
-        .where(F.col("train_rows") < min_interactions)
-    )
+    return training_activity(train_plays, test_plays).where(F.col("train_rows") < min_interactions)
 
 
 def attach_global_recs(ranking: DataFrame, test_plays: DataFrame, tracks: DataFrame) -> DataFrame:

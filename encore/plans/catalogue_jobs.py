@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from encore.operators import catalogue, features, plays, quality, sketches
 from encore.operators.split import holdout_split as split_by_time
-from encore.session import shared_root
+from encore.session import materialize, shared_root
 from encore.sources import (
     read_interactions,
     read_interactions_test,
     read_listening_data,
     read_tracks,
+    read_tracks_previous,
     write_table,
 )
 
@@ -63,6 +64,21 @@ def track_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_track_mapping(tracks, mapping_location(spark, data_dir))
 
 
+def track_mapping_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Msids whose track key or id changed since the previous catalogue, so that stored
+    ids can be corrected.
+
+    The previous mapping is stored and compared from there; the new one replaces it
+    once the differences are saved.
+    """
+    path = f"{mapping_location(spark, data_dir)}-compared"
+    previous = store_track_mapping(read_tracks_previous(spark, data_dir), path)
+    current = materialize(catalogue.track_mapping(read_tracks(spark, data_dir)))
+    drift = materialize(catalogue.mapping_drift(previous, current))
+    write_table(current, path)
+    return drift
+
+
 def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalogue row per msid."""
     tracks = read_tracks(spark, data_dir)

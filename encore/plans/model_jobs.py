@@ -8,6 +8,7 @@ per-user scores.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,8 +78,11 @@ def _fit(data, **params) -> als.ImplicitModel:
 
 
 def als_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users the fitted implicit model holds factors for."""
-    return als.known_users(_fit(read_listening_data(spark, data_dir)))
+    """Users the implicit model holds factors for: those with a resolved training play.
+
+    The matrix alone tells them, so nothing is fitted.
+    """
+    return _matrix(read_listening_data(spark, data_dir)).select("user_id").distinct()
 
 
 def als_recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +108,18 @@ def als_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP@k and NDCG@k of 100-track implicit ALS lists on the held-out log."""
     data = read_listening_data(spark, data_dir)
-    recs = als.recommend_all(_fit(data))
-    scores = evaluation.evaluate_user_lists(recs, data.interactions_test, data.tracks)
-    return _summary_all(scores, data)
+    return _summary_all(_als_scores(data, evaluation.KS, popularity.DEFAULT_N), data)
+
+
+def _popularity_scores(data, ks: Sequence[int], n: int) -> DataFrame:
+    ranking = popularity.popularity_top_n(data.interactions, data.tracks, n)
+    return evaluation.evaluate_shared_list(ranking, data.interactions_test, data.tracks, ks)
+
+
+def _als_scores(data, ks: Sequence[int], n: int, **params) -> DataFrame:
+    """Scores of implicit-model lists, made for the users of the held-out log only."""
+    recs = als.recommend_subset(_fit(data, **params), evaluation.test_users(data.interactions_test), n)
+    return evaluation.evaluate_user_lists(recs, data.interactions_test, data.tracks, ks)
 
 
 def _cohorts(scores: DataFrame, data, ks: Sequence[int]) -> DataFrame:
@@ -118,19 +131,49 @@ def _cohorts(scores: DataFrame, data, ks: Sequence[int]) -> DataFrame:
     )
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Popularity and implicit ALS, each fitted once, for all test users and cold users."""
+def _model_scores(data, models: Sequence[str], ks: Sequence[int], n: int, als_params: dict) -> dict[str, DataFrame]:
+    unknown = set(models) - {"popularity", "als"}
+    if unknown or not models:
+        raise ValueError(f"models must be some of popularity and als, not {list(models)}")
+    return {
+        model: _popularity_scores(data, ks, n) if model == "popularity" else _als_scores(data, ks, n, **als_params)
+        for model in models
+    }
+
+
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    models: Sequence[str] = ("popularity", "als"),
+    ks: Sequence[int] = evaluation.KS,
+    n: int = popularity.DEFAULT_N,
+    **als_params,
+) -> DataFrame:
+    """Popularity and implicit ALS, each fitted once, for all test users and cold users.
+
+    ``models`` names those to run, ``n`` is the length of their lists, and
+    ``als_params`` go to ``als.fit_implicit`` (``rank``, ``alpha``, ...).
+    """
     data = read_listening_data(spark, data_dir)
-    ks = evaluation.KS
-    ranking = popularity.popularity_top_n(data.interactions, data.tracks)
-    pop_scores = evaluation.evaluate_shared_list(ranking, data.interactions_test, data.tracks, ks)
-    recs = als.recommend_all(_fit(data))
-    als_scores = evaluation.evaluate_user_lists(recs, data.interactions_test, data.tracks, ks)
-    return (
-        _cohorts(pop_scores, data, ks)
-        .select(F.lit("popularity").alias("model"), "*")
-        .unionByName(_cohorts(als_scores, data, ks).select(F.lit("als").alias("model"), "*"))
-    )
+    parts = [
+        _cohorts(scores, data, ks).select(F.lit(model).alias("model"), "*")
+        for model, scores in _model_scores(data, models, ks, n, als_params).items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def model_comparison_by_activity(
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = evaluation.KS,
+    n: int = popularity.DEFAULT_N,
+    **als_params,
+) -> DataFrame:
+    """Both models scored per band of training activity, to show from how many plays on
+    factorisation beats popularity."""
+    data = read_listening_data(spark, data_dir)
+    scores = _model_scores(data, ("popularity", "als"), ks, n, als_params)
+    return evaluation.banded_means(scores, evaluation.activity_bands(data.interactions, data.interactions_test), ks)
 
 
 def _hybrid(data) -> DataFrame:

@@ -7,11 +7,20 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import catalogue, evaluation, plays, popularity
-from encore.sources import read_interactions, read_interactions_test, read_listening_data, read_tracks
+from encore.session import shared_root
+from encore.sources import (
+    read_interactions,
+    read_interactions_test,
+    read_listening_data,
+    read_tracks,
+    write_table,
+)
 
 K100 = (100,)
 
@@ -27,6 +36,32 @@ def popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cohort_summary(scores, evaluation.test_users(data.interactions_test))
 
 
+def fitted_list_location(spark: SparkSession, data_dir: str) -> str:
+    """Where the fitted popularity list of a dataset is stored."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_root(spark)}/tables/popularity-list-{digest}"
+
+
+def fit_popularity(tracks: DataFrame, interactions: DataFrame, path: str, n: int = popularity.DEFAULT_N) -> None:
+    """Store the ``n`` most-played tracks with their dense ids at ``path``, replacing any
+    earlier list."""
+    ranking = popularity.popularity_top_n(interactions, tracks, n).select("rank", "track_key")
+    ids = catalogue.track_dense_ids(tracks)
+    write_table(ids.join(F.broadcast(ranking), "track_key").select("rank", "track_key", "track_id"), path)
+
+
+def serve_popularity(spark: SparkSession, path: str, n: int = popularity.DEFAULT_N) -> DataFrame:
+    """The first ``n`` tracks of the list stored at ``path``; fails if none was fitted."""
+    return popularity.popularity_predict(spark.read.parquet(path), n)
+
+
+def popularity_predict(spark: SparkSession, data_dir: str, n: int = popularity.DEFAULT_N) -> DataFrame:
+    """Fit and store the popularity list, then serve ``n`` tracks from the stored list."""
+    path = fitted_list_location(spark, data_dir)
+    fit_popularity(read_tracks(spark, data_dir), read_interactions(spark, data_dir), path)
+    return serve_popularity(spark, path, n)
+
+
 def popularity_cold_start_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-100 list scored at k = 100 on cold users; no row when there are none."""
     data = read_listening_data(spark, data_dir)

@@ -1,7 +1,7 @@
 """Reference SQL for the jobs whose result SQL can state exactly.
 
 Each ``sql/<job>.sql`` file is a DuckDB query over views named ``tracks``,
-``interactions`` and ``interactions_test``; the tests compare the Spark job
+``tracks_previous``, ``interactions`` and ``interactions_test``; the tests compare the Spark job
 with it on the same tables.
 """
 

@@ -10,6 +10,7 @@ from encore.sources.parquet import (
     read_listening_data,
     read_table,
     read_tracks,
+    read_tracks_previous,
     require_columns,
     table_path,
     write_table,
@@ -25,6 +26,7 @@ __all__ = [
     "read_listening_data",
     "read_table",
     "read_tracks",
+    "read_tracks_previous",
     "require_columns",
     "table_path",
     "write_table",

@@ -21,6 +21,7 @@ CATALOGUE_COLUMNS = ("recording_msid", "recording_mbid")
 PLAY_COLUMNS = ("user_id", "recording_msid")
 
 TRACKS = "tracks"
+TRACKS_PREVIOUS = "tracks_previous"
 INTERACTIONS = "interactions"
 INTERACTIONS_TEST = "interactions_test"
 
@@ -61,6 +62,11 @@ def read_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, TRACKS), CATALOGUE_COLUMNS, TRACKS)
 
 
+def read_tracks_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as it stood before its last update."""
+    return read_table(spark, table_path(data_dir, TRACKS_PREVIOUS), CATALOGUE_COLUMNS, TRACKS_PREVIOUS)
+
+
 def read_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, INTERACTIONS), PLAY_COLUMNS, INTERACTIONS)
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("tracks", "interactions", "interactions_test")
+TABLES = ("tracks", "tracks_previous", "interactions", "interactions_test")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
