@@ -15,9 +15,8 @@ the join in two:
 Fact rows with a NULL key can never match; they skip the join altogether
 instead of piling up in the one task that NULL hashes to.
 
-When the dimension is small - its row count, checked with a bounded
-``limit(...).count()``, is at most ``broadcast_rows`` - the whole dimension is
-broadcast instead and no fact row moves at all.
+When the dimension is small - its row count is at most
+``broadcast_rows`` - the whole dimension is broadcast instead and no fact row moves at all.
 """
 
 from __future__ import annotations
@@ -32,8 +31,8 @@ BROADCAST_ROWS = 500_000
 
 
 def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows; only one count per partition moves."""
+    return df.count() <= max_rows
 
 
 def hot_key_set(facts: DataFrame, key: str, hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:

@@ -3,7 +3,7 @@
 * ``personal_top_tracks``: each user's own most-played tracks, a baseline that
   assumes people keep listening to what they already play;
 * ``rerank_unseen``: the global popularity order with each user's already
-  played tracks removed.
+  played tracks removed, and ``unseen_hits``, its hits without the lists.
 
 Per-user top-N uses ``row_number() <= N`` over a window partitioned by user;
 Spark turns the filter into a group limit that runs before the shuffle, so
@@ -32,33 +32,50 @@ def personal_top_tracks(matrix: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     )
 
 
+def _ranks(ranking: DataFrame) -> DataFrame:
+    return ranking.select(F.col("rank").cast("long").alias("rank"), KEY)
+
+
 def rerank_unseen(
     ranking: DataFrame, matrix: DataFrame, users: DataFrame, n: int = DEFAULT_N
 ) -> DataFrame:
     """``user_id``, ``rank``, ``track_key``: for each user in ``users``, the first ``n``
     keys of ``ranking`` (rank 1..K, every key) they did not play, renumbered 1...
 
-    A user who played ``p`` keys finds ``n`` unseen ones among the first
-    ``n + p`` ranks.  Users are grouped in tiers of doubling ``p``; each user
-    receives the ranks of its tier's bound, at most about ``2n + 2p`` rows, so
-    the work grows with each user's own history and no candidate cap applies.
-    Users who played nothing simply get the top ``n``.
+    The unseen keys are the gaps between the ranks a user played.  The gap before
+    the j-th played rank moves up by j - 1 places and is cut where its new ranks
+    pass ``n``, so only rows of the result are ever generated.  An end mark after
+    the last rank closes the last gap; users who played nothing have that one gap.
     """
-    played = matrix.select(USER, KEY)
-    counts = played.groupBy(USER).agg(F.count(F.lit(1)).alias("_played"))
-    total = ranking.agg(F.max("rank")).scalar()
-    p = F.coalesce(F.col("_played"), F.lit(0))
-    tier = F.greatest(F.ceil(F.log2(F.greatest(p, F.lit(1)) / F.lit(float(n)))), F.lit(0))
-    bound = F.least(F.lit(n) + F.lit(n) * F.pow(F.lit(2), tier), total).cast("long")
-    wanted = users.select(USER).distinct().join(counts, USER, "left")
-    grid = wanted.select(
-        USER, F.explode(F.sequence(F.lit(1).cast("long"), bound)).alias("rank")
-    )
-    listed = ranking.select(F.col("rank").cast("long").alias("rank"), KEY)
-    candidates = lookup_join(grid, listed, "rank", "inner")
-    unseen = candidates.join(played, [USER, KEY], "left_anti")
+    listed = _ranks(ranking)
+    wanted = users.select(USER).distinct()
+    total = ranking.agg(F.coalesce(F.max("rank"), F.lit(0)).cast("long")).scalar()
+    played = lookup_join(matrix.select(USER, KEY), listed, KEY, "inner").join(wanted, USER, "left_semi")
+    marks = played.select(USER, "rank").unionByName(wanted.select(USER, (total + 1).alias("rank")))
     order = Window.partitionBy(USER).orderBy("rank")
-    renumbered = unseen.select(USER, KEY, F.row_number().over(order).alias("_new"))
-    return renumbered.where(F.col("_new") <= n).select(
-        USER, F.col("_new").cast("int").alias("rank"), KEY
+    gaps = marks.select(
+        USER,
+        (F.lag("rank", 1, 0).over(order) + 1).alias("_first"),
+        (F.col("rank") - 1).alias("_last"),
+        (F.row_number().over(order) - 1).alias("_played"),
+    ).withColumn("_last", F.least(F.col("_last"), F.col("_played") + n))
+    unseen = gaps.where(F.col("_first") <= F.col("_last")).select(
+        USER, "_played", F.explode(F.sequence("_first", "_last")).alias("rank")
+    )
+    return lookup_join(unseen, listed, "rank", "inner").select(
+        USER, (F.col("rank") - F.col("_played")).cast("int").alias("rank"), KEY
     )
+
+
+def unseen_hits(ranking: DataFrame, matrix: DataFrame, pairs: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """``user_id``, ``rank`` of every key of ``pairs`` that ``rerank_unseen`` would list.
+
+    A key's rank in a user's list is its global rank less the number of keys above
+    it that the user played, so no list is built.
+    """
+    played = matrix.select(USER, KEY, F.lit(True).alias("_played"))
+    relevant = pairs.select(USER, KEY, F.lit(True).alias("_relevant"))
+    ranked = lookup_join(played.join(relevant, [USER, KEY], "full"), _ranks(ranking), KEY, "inner")
+    above = F.count("_played").over(Window.partitionBy(USER).orderBy("rank"))
+    moved = ranked.select(USER, "_played", "_relevant", (F.col("rank") - above).cast("int").alias("rank"))
+    return moved.where("_relevant and _played is null").where(F.col("rank") <= n).select(USER, "rank")

@@ -1,8 +1,7 @@
 """Input hygiene: defect counts, cleaning and orphan reports.
 
-Every check is an aggregation.  Exact repeats are counted as rows minus
-groups of a ``groupBy`` over all columns, whose partial aggregation folds a
-burst of copies map-side instead of shuffling each copy.
+Every check is an aggregation.  ``validate_inputs`` folds the copies of each row
+first, map-side, and takes all checks of a table from that one pass.
 """
 
 from __future__ import annotations
@@ -14,18 +13,22 @@ from encore.operators.catalogue import MBID, MSID, catalogue_keys
 from encore.operators.plays import USER, join_catalogue
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """One row, ``n_bad`` = rows minus distinct rows."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("n_bad"))
+def _folded(df: DataFrame) -> DataFrame:
+    """The distinct rows of ``df`` with ``_rows``, how often each occurs."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def _check(table_name: str, check_name: str, counted: DataFrame) -> DataFrame:
-    return counted.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(check_name).alias("check_name"),
-        F.col("n_bad").cast("long").alias("n_bad"),
-    )
+def _checks(table_name: str, counts: DataFrame) -> DataFrame:
+    """One row per column of the one-row table ``counts``, which names its check."""
+    rows = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(check).alias("check_name"),
+            F.coalesce(F.col(check), F.lit(0)).cast("long").alias("n_bad"),
+        )
+        for check in counts.columns
+    ]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def msid_stats(plays: DataFrame) -> DataFrame:
@@ -50,39 +53,43 @@ def orphan_msids(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     return msid_stats(plays).join(known, MSID, "left_anti")
 
 
-def validate_inputs(tracks: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
-    """``table_name``, ``check_name``, ``n_bad`` for every check, zeros included."""
-    checks = [
-        _check("tracks", "null_recording_msid",
-               tracks.agg(F.count_if(F.col(MSID).isNull()).alias("n_bad"))),
-        _check("tracks", "repeated_rows", repeated_rows(tracks)),
-    ]
-    values = (
-        tracks.where(F.col(MSID).isNotNull())
-        .groupBy(MSID)
-        .agg(
-            (F.count_distinct(MBID) + F.max(F.col(MBID).isNull()).cast("int")).alias("_values")
-        )
+def _catalogue_checks(tracks: DataFrame) -> DataFrame:
+    per_value = _folded(tracks).groupBy(MSID, MBID).agg(
+        F.sum("_rows").alias("_n"), F.sum(F.col("_rows") - 1).alias("_repeats")
+    )
+    per_msid = per_value.groupBy(MSID).agg(
+        F.sum("_n").alias("_n"), F.sum("_repeats").alias("_repeats"), F.count(F.lit(1)).alias("_values")
+    )
+    missing = F.col(MSID).isNull()
+    return per_msid.agg(
+        F.sum(F.when(missing, F.col("_n"))).alias("null_recording_msid"),
+        F.sum("_repeats").alias("repeated_rows"),
+        F.count_if(~missing & (F.col("_values") >= 2)).alias("conflicting_msids"),
+    )
+
+
+def _log_checks(log: DataFrame, known: DataFrame) -> DataFrame:
+    per_msid = _folded(log).groupBy(MSID).agg(
+        F.sum("_rows").alias("_n"),
+        F.sum(F.col("_rows") - 1).alias("_repeats"),
+        F.sum(F.when(F.col(USER).isNull(), F.col("_rows"))).alias("_no_user"),
     )
-    checks.append(
-        _check("tracks", "conflicting_msids",
-               values.agg(F.count_if(F.col("_values") >= 2).alias("n_bad")))
+    found = per_msid.join(known.withColumn("_known", F.lit(True)), MSID, "left")
+    missing = F.col(MSID).isNull()
+    return found.agg(
+        F.sum("_no_user").alias("null_user_id"),
+        F.sum(F.when(missing, F.col("_n"))).alias("null_recording_msid"),
+        F.sum(F.when(~missing & F.col("_known").isNull(), F.col("_n"))).alias("orphan_rows"),
+        F.sum("_repeats").alias("repeated_rows"),
     )
+
+
+def validate_inputs(tracks: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
+    """``table_name``, ``check_name``, ``n_bad`` for every check, zeros included."""
+    known = catalogue_keys(tracks).select(MSID)
+    result = _checks("tracks", _catalogue_checks(tracks))
     for name, log in logs.items():
-        nulls = log.agg(
-            F.count_if(F.col(USER).isNull()).alias("_null_user"),
-            F.count_if(F.col(MSID).isNull()).alias("_null_msid"),
-        )
-        checks.append(_check(name, "null_user_id", nulls.select(F.col("_null_user").alias("n_bad"))))
-        checks.append(_check(name, "null_recording_msid", nulls.select(F.col("_null_msid").alias("n_bad"))))
-        orphans = orphan_msids(log, tracks).agg(
-            F.coalesce(F.sum("plays"), F.lit(0)).alias("n_bad")
-        )
-        checks.append(_check(name, "orphan_rows", orphans))
-        checks.append(_check(name, "repeated_rows", repeated_rows(log)))
-    result = checks[0]
-    for part in checks[1:]:
-        result = result.unionByName(part)
+        result = result.unionByName(_checks(name, _log_checks(log, known)))
     return result
 
 

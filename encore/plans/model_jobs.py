@@ -55,22 +55,20 @@ def personal_top_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary_all(scores, data)
 
 
-def _rerank(data) -> DataFrame:
-    ranking = popularity.full_ranking(data.interactions, data.tracks)
-    users = evaluation.test_users(data.interactions_test)
-    return personal.rerank_unseen(ranking, _matrix(data), users)
-
-
 def rerank_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test user, the most popular tracks they did not play in training."""
-    return _rerank(read_listening_data(spark, data_dir))
+    data = read_listening_data(spark, data_dir)
+    ranking = popularity.full_ranking(data.interactions, data.tracks)
+    return personal.rerank_unseen(ranking, _matrix(data), evaluation.test_users(data.interactions_test))
 
 
 def rerank_unseen_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP@k and NDCG@k of popularity lists without already-played tracks."""
     data = read_listening_data(spark, data_dir)
-    scores = evaluation.evaluate_user_lists(_rerank(data), data.interactions_test, data.tracks)
-    return _summary_all(scores, data)
+    ranking = popularity.full_ranking(data.interactions, data.tracks)
+    pairs = evaluation.truth_pairs(data.interactions_test, data.tracks)
+    hits = personal.unseen_hits(ranking, _matrix(data), pairs)
+    return _summary_all(evaluation.per_user_scores(hits, evaluation.truth_sizes(pairs)), data)
 
 
 def _fit(data, **params) -> als.ImplicitModel:

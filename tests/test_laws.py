@@ -106,6 +106,12 @@ def test_per_user_top_n_limits_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan
 
 
+def test_input_checks_read_each_log_once(spark, sf0001):
+    plan = _plan(catalogue_jobs.validate_inputs(spark, sf0001))
+    assert plan.count("/interactions.parquet]") == 1
+    assert plan.count("/interactions_test.parquet]") == 1
+
+
 def test_holdout_split_paths_agree(spark, sf0001):
     from encore.operators.split import holdout_split
     from encore.sources import read_interactions
