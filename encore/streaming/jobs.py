@@ -33,6 +33,7 @@ from encore.operators.plays import LISTENED, USER
 from encore.streaming.state import (
     BATCH,
     latest_state,
+    read_written,
     run_to_completion,
     updates_path,
     write_batch,
@@ -188,32 +189,19 @@ def popularity_top_n(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, updates, batch_id)
-        changed = spark.read.parquet(f"{updates}/{BATCH}={int(batch_id)}").select(KEY, "plays")
-        try:
-            previous_lists = spark.read.parquet(lists).where(F.col(BATCH) < batch_id)
-            last = previous_lists.agg(F.max(BATCH)).scalar()
-            previous = (
-                previous_lists.where(F.col(BATCH) == last)
-                .select(KEY, "plays")
-                .join(changed.select(KEY), KEY, "left_anti")
-            )
-            pool = changed.unionByName(previous)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            pool = changed
+        pool = changed = spark.read.parquet(f"{updates}/{BATCH}={int(batch_id)}").select(KEY, "plays")
+        if batch_id > 0:
+            previous = spark.read.parquet(f"{lists}/{BATCH}={int(batch_id) - 1}").select(KEY, "plays")
+            pool = changed.unionByName(previous.join(changed.select(KEY), KEY, "left_anti"))
         best = pool.orderBy(F.desc("plays"), F.asc(KEY)).limit(n)
         write_batch(best, lists, batch_id)
 
     with static_keys(tracks) as keys:
         counts = _aggregate(stream, keys, [KEY], [F.count(F.lit(1)).alias("plays")])
         run_to_completion(counts, state_dir, on_batch=on_batch)
-    try:
-        stored = spark.read.parquet(lists)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], "rank int, track_key string, plays bigint")
-        raise
+    stored = read_written(spark, lists)
+    if stored is None:
+        return spark.createDataFrame([], "rank int, track_key string, plays bigint")
     final = stored.where(F.col(BATCH) == stored.agg(F.max(BATCH)).scalar())
     return number_bounded(
         final.select(KEY, F.col("plays").cast("long").alias("plays")), -F.col("plays"), [KEY, "plays"]
@@ -250,15 +238,13 @@ def resolve_quarantine(stream: DataFrame, tracks: DataFrame, state_dir: str) ->
 
     run_to_completion(stream, state_dir, on_batch=on_batch, output_mode="append")
     keys.unpersist()
-    try:
-        return spark.read.parquet(good_dir).drop(BATCH).select(*columns, KEY)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame(
-                [], "user_id bigint, recording_msid string, listened_at timestamp, "
-                "inserted_at timestamp, track_key string"
-            )
-        raise
+    good = read_written(spark, good_dir)
+    if good is None:
+        return spark.createDataFrame(
+            [], "user_id bigint, recording_msid string, listened_at timestamp, "
+            "inserted_at timestamp, track_key string"
+        )
+    return good.drop(BATCH).select(*columns, KEY)
 
 
 def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -112,6 +112,25 @@ def test_resume_after_stop_counts_each_row_once(spark, sf001):
     _same(rerun, plays.track_play_counts(read_interactions(spark, sf001), tracks))
 
 
+def test_snapshots_carry_the_state_over_new_and_replayed_batches(spark, sf001, monkeypatch):
+    from encore.streaming import state as running
+
+    monkeypatch.setattr(running, "SNAPSHOT_BATCHES", 2)
+    root = tempfile.mkdtemp(prefix="encore-snapshot-")
+    source = os.path.join(sf001, "interactions.parquet")
+    tracks = read_tracks(spark, sf001)
+    want = plays.track_play_counts(read_interactions(spark, sf001), tracks)
+    state = _state("snapshot")
+    _split_log(source, root, 5, 0, 2)
+    jobs.track_play_counts(jobs.play_stream(spark, root, max_files_per_trigger=1), tracks, state)
+    _split_log(source, root, 5, 2, 5)
+    _same(jobs.track_play_counts(jobs.play_stream(spark, root, max_files_per_trigger=1), tracks, state), want)
+    assert {"1", "4", "finished"} <= set(os.listdir(f"{state}/snapshots"))
+    for name in ("4", ".4.crc"):
+        os.remove(f"{state}/checkpoint/commits/{name}")
+    _same(jobs.track_play_counts(jobs.play_stream(spark, root), tracks, state), want)
+
+
 def test_registered_job_resumes_from_its_state(spark, sf001):
     from encore.plans import stream_jobs
 
