@@ -42,7 +42,7 @@ def test_language_of_held_out_documents(spark, documents):
     assert identify_language(docs.limit(0), WORDS).count() == 0
 
 
-@pytest.mark.parametrize("frequent, filter_bytes", [(500_000, 1 << 26), (50, 1 << 26), (50, 0)])
+@pytest.mark.parametrize("frequent, filter_bytes", [(500_000, 1 << 26), (50, 1 << 26), (50, 0), (500_000, 0), (2_000, 20_000)])
 def test_scores(spark, documents, monkeypatch, frequent, filter_bytes):
     monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
     monkeypatch.setattr(lm_scoring, "FILTER_BYTES", filter_bytes)
@@ -52,15 +52,27 @@ def test_scores(spark, documents, monkeypatch, frequent, filter_bytes):
     }
     held = {i for i in tokens if zlib.crc32(str(i).encode()) % 5 == 1}
     counts = Counter(t for i, ts in tokens.items() if i not in held for t in ts)
+    pairs = Counter(p for i, ts in tokens.items() if i not in held for p in zip([None, *ts], ts))
+    pairs = {p: n for p, n in pairs.items() if n > 1}
     total = sum(counts.values())
     rows = score_texts(documents).collect()
     assert len(rows) == len(tokens)
+    exact = 0.0
     for r in rows:
         ts = tokens[r["doc_id"]]
         base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in ts)
         assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (r["doc_id"] in held, len(ts), total)
         assert r["n_known"] == sum(counts[t] > 0 for t in ts)
         assert math.isclose(r["base_score"], base, rel_tol=1e-9) and r["score"] < 0
+        score = 0.0
+        for before, t in zip([None, *ts], ts):
+            share = (counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))
+            score += math.log10(0.2 * pairs.get((before, t), 0) / max(counts[before], 1) + 0.8 * share)
+        # the filter gives counts within a factor of two, the joins exact ones
+        within = len(ts) * math.log10(2) if filter_bytes else 0.0
+        assert math.isclose(r["score"], score, rel_tol=1e-6, abs_tol=within)
+        exact += score
+    assert math.isclose(sum(r["score"] for r in rows), exact, rel_tol=0.02)
     if filter_bytes:
         known = [r for r in rows if r["held_out"]]
         assert sum(r["score"] for r in known) > sum(r["base_score"] for r in known)
