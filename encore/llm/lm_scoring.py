@@ -141,6 +141,7 @@ def _score(words: np.ndarray, counts: np.ndarray, stored, least: int, total: int
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = CountFilter(stored.value, least)
         for batch in batches:
+            learned = ~batch.column(2).to_numpy(zero_copy_only=False)
             for first, end, data, offsets in text_slices(batch.column(1)):
                 tokens, begins = _tokens(data, offsets)
                 own, place = np.unique(tokens, return_inverse=True)
@@ -153,6 +154,9 @@ def _score(words: np.ndarray, counts: np.ndarray, stored, least: int, total: int
 
                 known, count, pairs = frequent[place], count[place], _pairs(tokens)
                 together = grams.counts(pairs)
+                if least == 2:  # what the filter lacks of a text learned from was counted there, once
+                    once = np.repeat(learned[first:end], np.diff(begins)).astype(float)
+                    together, count = np.maximum(together, once), np.maximum(count, once)
                 before = np.roll(count, 1)  # the last token is an end, as the one before the first
                 gain = _GAIN / np.where(before > 0, before, 1) / np.where(count > 0, _share(count, total, distinct), 1)
                 found = (together > 0) & (before > 0) & (count > 0)
@@ -226,7 +230,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     folder = f"{shared_root(spark)}/ngrams-{uuid.uuid4().hex}"
     counted = rows.where(~held_out("id")).select("text").mapInArrow(_grams, "gram long, n long")
-    counted.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1 or gram % 2 = 0").write.parquet(f"{folder}/counts")
+    counted.groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
 
     is_pair = F.col("gram") % 2 != 0
     level = (F.floor(F.log2("n") + 1e-9) + 1).cast("int")
@@ -260,7 +264,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "open array<struct<pair: long, before: long, word: long, gain: float>>"
     )
     score = _score(words[order], counts[order], shared, least, total, distinct)
-    scored = rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
+    scored = rows.withColumn("held_out", held_out("id")).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
     scored.write.parquet(f"{folder}/scored")
     scored = spark.read.schema(scored.schema).parquet(f"{folder}/scored")
     share = _share(F.coalesce("n", F.lit(0)), total, distinct)

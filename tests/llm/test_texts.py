@@ -53,7 +53,6 @@ def test_scores(spark, documents, monkeypatch, frequent, filter_bytes):
     held = {i for i in tokens if zlib.crc32(str(i).encode()) % 5 == 1}
     counts = Counter(t for i, ts in tokens.items() if i not in held for t in ts)
     pairs = Counter(p for i, ts in tokens.items() if i not in held for p in zip([None, *ts], ts))
-    pairs = {p: n for p, n in pairs.items() if n > 1}
     total = sum(counts.values())
     rows = score_texts(documents).collect()
     assert len(rows) == len(tokens)
@@ -67,7 +66,7 @@ def test_scores(spark, documents, monkeypatch, frequent, filter_bytes):
         score = 0.0
         for before, t in zip([None, *ts], ts):
             share = (counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))
-            score += math.log10(0.2 * pairs.get((before, t), 0) / max(counts[before], 1) + 0.8 * share)
+            score += math.log10(0.2 * pairs[before, t] / max(counts[before], 1) + 0.8 * share)
         # the filter gives counts within a factor of two, the joins exact ones
         within = len(ts) * math.log10(2) if filter_bytes else 0.0
         assert math.isclose(r["score"], score, rel_tol=1e-6, abs_tol=within)
@@ -78,6 +77,19 @@ def test_scores(spark, documents, monkeypatch, frequent, filter_bytes):
         assert sum(r["score"] for r in known) > sum(r["base_score"] for r in known)
 
 
+@pytest.mark.parametrize("filter_bytes", [1 << 26, 12, 0])
+def test_scores_use_pairs_seen_once(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(lm_scoring, "FILTER_BYTES", filter_bytes)
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 1)
+    learned = [i for i in range(100) if zlib.crc32(str(i).encode()) % 5 != 1][:2]
+    rows = [(learned[0], "red fox"), (learned[1], "old owl"), (held, "red fox"), (held, "red owl")]
+    scores = [r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    share = lambda pair, before, n: math.log10(0.2 * pair / before + 0.8 * (n + 0.5) / (6 + 0.5 * 6))
+    seen = share(1, 2, 1) + share(1, 1, 1) + share(1, 1, 2)
+    mixed = share(1, 2, 1) + share(0, 1, 1) + share(1, 1, 2)
+    assert sorted(scores) == pytest.approx(sorted([seen, seen, seen, mixed]), rel=1e-6)
+
+
 def test_scores_of_no_documents(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
