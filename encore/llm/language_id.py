@@ -139,6 +139,11 @@ def _smoothed(used: np.ndarray) -> np.ndarray:
     return shares
 
 
+def _found(ids: pa.Array, languages: list[str], sure: list[float | None]) -> pa.RecordBatch:
+    columns = [ids, pa.array(languages, pa.string()), pa.array(sure, pa.float64())]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "lang_pred", "score"])
+
+
 def _predict(path: str, languages: list[str], chances: np.ndarray):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
@@ -147,7 +152,11 @@ def _predict(path: str, languages: list[str], chances: np.ndarray):
             for begin in range(0, batch.num_rows, SLICE_TEXTS):
                 part = batch.slice(begin, SLICE_TEXTS)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                lists = [words_of(t) if languages and any(map(str.isalpha, t)) else [] for t in texts]
+                lists = [words_of(t) if any(map(str.isalpha, t)) else [] for t in texts]
+                if not languages:
+                    sure = [None if words else 0.0 for words in lists]
+                    yield _found(part.column(0), [UNDETERMINED] * len(sure), sure)
+                    continue
                 if len(known) > MAX_CHUNKS:
                     known, scores = {}, scores[:0]
                 fresh = list(set().union(*lists) - known.keys())
@@ -164,10 +173,7 @@ def _predict(path: str, languages: list[str], chances: np.ndarray):
                     best = int(total.argmax())
                     found.append(languages[best])
                     sure.append(float(1 / np.exp(total - total[best]).sum()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(found, pa.string()), pa.array(sure, pa.float64())],
-                    names=["id", "lang_pred", "score"],
-                )
+                yield _found(part.column(0), found, sure)
 
     return predict
 
@@ -197,8 +203,8 @@ def identify_language(
     Learns from a sample of the labelled texts that aren't held out and predicts
     for all, from the text alone.  ``score`` is the probability of the language
     among those learned.  A text that is NULL or has no letter is ``und`` with score
-    0, and so is every text when nothing is labelled.  Rows are returned as often
-    as they occur, with any id; other columns are ignored.
+    0.  When no language was learned, all other texts are ``und`` with score NULL.
+    Rows are returned as often as they occur, with any id; other columns are ignored.
     """
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"),
