@@ -121,7 +121,7 @@ class CountFilter:
                 found &= (self._data[at >> np.uint64(3)] >> bit & 1).astype(bool)
             open_rows = open_rows[found]
             levels[open_rows] = level + self._least - 1
-        return np.where(levels < 2, levels, 1.2 * 2.0 ** (levels - 1))
+        return np.where(levels < 2, levels, 1.3 * 2.0 ** (levels - 1))
 
 
 def _lists(rows: np.ndarray, begins: np.ndarray, values: pa.Array) -> pa.Array:
