@@ -1,4 +1,4 @@
-"""Jobs over a corpus folder with the tables ``documents`` and ``embeddings``.
+"""Jobs over a corpus folder with the tables ``documents``, ``labels`` and ``embeddings``.
 
 Each takes ``(spark, folder)`` and runs one operator over the whole table with its
 usual settings.  Vocabulary files come from the folder that TOKENIZER_DIR names.
@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.llm.bpe import encoding_digests
 from encore.llm.embedding_dedup import near_vectors
 from encore.llm.exact_dedup import exact_duplicates
+from encore.llm.filter_audit import audit_filters
 from encore.llm.language_id import identify_language
 from encore.llm.lm_scoring import score_texts
 from encore.llm.minhash_dedup import near_duplicates
 from encore.llm.packing import pack_documents
+from encore.llm.prefix_forest import nearest_vectors
 from encore.llm.sharding import shuffled_shards
+from encore.llm.source_audit import source_divergence
 from encore.llm.token_files import token_file_digests
 from encore.llm.tokens import tokenizer_file
 from encore.sources.parquet import read_table, table_path
@@ -23,6 +26,7 @@ from encore.sources.parquet import read_table, table_path
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 SHARDS = 40
+NEIGHBOURS = 20
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -73,3 +77,20 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents over 40 shards of equal row counts in a computable shuffle."""
     return shuffled_shards(_documents(spark, data_dir), SHARDS)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare five quality filters in all 120 orders, by language."""
+    labels = read_table(spark, table_path(data_dir, "labels"), ("doc_id", "quality", "toxic"))
+    return audit_filters(_documents(spark, data_dir, "lang"), labels)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the words of each source with the other sources of its language."""
+    return source_divergence(_documents(spark, data_dir, "lang", "source"))
+
+
+def neighbouring_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 nearest embeddings for each twentieth one."""
+    vectors = read_table(spark, table_path(data_dir, "embeddings"), ("vec_id", "embedding"))
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), NEIGHBOURS)
