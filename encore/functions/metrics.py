@@ -15,9 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dcg(rank) -> Column:
-    """Discounted gain of one hit at 1-based ``rank``."""
-    return F.lit(1.0) / F.log2(_col(rank) + F.lit(1))
+def hit_precision(hits) -> Column:
+    """Sum of the precision at each hit; ``hits`` are ascending 1-based ranks."""
+    parts = F.transform(_col(hits), lambda rank, place: (place + F.lit(1)) / rank)
+    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+
+
+def hit_gain(hits) -> Column:
+    """Discounted gain of the hits at 1-based ranks ``hits``."""
+    return F.aggregate(_col(hits), F.lit(0.0), lambda total, rank: total + F.lit(1.0) / F.log2(rank + F.lit(1)))
 
 
 def ideal_dcg(m) -> Column:

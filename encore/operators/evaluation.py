@@ -9,22 +9,22 @@ the held-out log.  Two conventions fix the denominators:
   AP@k divides by n and the ideal DCG has min(n, k) terms.
 
 Every test user counts in the mean, with 0 when nothing was hit, the list is
-empty or the truth is empty.  The plan never pairs users with lists: hits come
-from an equi-join of the truth pairs with the list (a broadcast of at most N
-rows for a shared list, a join on (user, key) for per-user lists), so the
-work grows with the hits, not with users x list length.  Hits per user are
-bounded by the list length, so numbering them per user is a bounded window.
-All k values are scored in one aggregation.
+empty or the truth is empty.  The plan never pairs users with lists: the held-out
+log is reduced to one row per (user, key), unresolved plays under a NULL key, and each
+row gets its rank in the list from an equi-join (a broadcast of at most N rows for
+a shared list, a join on (user, key) for per-user lists).  One aggregation per
+user then gives the hits, the size of the truth and the users themselves, so the log
+is read once.  Hits per user are bounded by the list length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.metrics import average_precision, dcg, ideal_dcg, ratio
+from encore.functions.metrics import average_precision, hit_gain, hit_precision, ideal_dcg, ratio
 from encore.operators.catalogue import KEY
 from encore.operators.joins import lookup_join
 from encore.operators.plays import USER, distinct_users, user_row_counts, user_track_stats
@@ -48,13 +48,6 @@ def truth_pairs(test_plays: DataFrame, tracks: DataFrame) -> DataFrame:
     return user_track_stats(test_plays, tracks)
 
 
-def truth_sizes(pairs: DataFrame) -> DataFrame:
-    """``user_id``, ``n_keys`` (|G|), ``n_plays`` (|T|) for users with a resolved play."""
-    return pairs.groupBy(USER).agg(
-        F.count(F.lit(1)).alias("n_keys"), F.sum("plays").cast("long").alias("n_plays")
-    )
-
-
 def ground_truth(test_plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """``user_id``, ``truth`` (sorted distinct keys), ``n_plays`` for every test user.
 
@@ -71,147 +64,102 @@ def ground_truth(test_plays: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def global_hits(ranking: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``user_id``, ``rank`` for every held-out (user, key) pair found in a shared list.
+def held_out_pairs(test_plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """``user_id``, ``track_key``, ``plays``: held-out plays per (user, key), unresolved ones
+    under a NULL key, so that every test user is there."""
+    return user_track_stats(test_plays, tracks, keep_orphans=True)
+
 
-    The list has at most N rows by construction and is broadcast.
+def rank_in_shared_list(pairs: DataFrame, ranking: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pairs`` with the ``rank`` of their key in a list shared by all users, NULL if it isn't there.
+
+    With ``by`` there is a list for each value of these columns.  The lists are short
+    by construction and are broadcast.
     """
-    listed = F.broadcast(ranking.select("rank", KEY))
-    return pairs.join(listed, KEY).select(USER, "rank")
+    return pairs.join(F.broadcast(ranking.select("rank", KEY, *by)), [*by, KEY], "left")
 
 
-def user_hits(recs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``user_id``, ``rank`` of every per-user recommendation that was played."""
-    return recs.join(pairs.select(USER, KEY), [USER, KEY]).select(USER, "rank")
+def rank_in_user_lists(pairs: DataFrame, recs: DataFrame) -> DataFrame:
+    """``pairs`` with the ``rank`` of their key in the user's own list, NULL if it isn't there."""
+    return pairs.join(recs.select(USER, "rank", KEY), [USER, KEY], "left")
 
 
 def per_user_scores(
-    hits: DataFrame,
-    sizes: DataFrame,
-    ks: Sequence[int] = KS,
-    convention: str = SET,
-    by: Sequence[str] = (USER,),
+    ranked: DataFrame, ks: Sequence[int] = KS, convention: str = SET, by: Sequence[str] = (USER,)
 ) -> DataFrame:
-    """``user_id``, ``k``, ``ap``, ``ndcg`` for users with at least one hit.
+    """``user_id``, ``k``, ``ap``, ``ndcg`` for every user in ``ranked`` and every k.
 
-    ``hits`` holds (``by`` columns, ``rank``) and ``sizes`` holds (``by``
-    columns, ``n_keys``, ``n_plays``).  Users absent from the result score 0.
+    ``ranked`` has the ``by`` columns, ``track_key``, ``plays`` and ``rank``, one row per held-out
+    (user, key).  Users without a hit, or with unresolved plays only, score 0.
     """
     if convention not in (SET, LIST):
         raise ValueError(f"unknown convention {convention!r}")
-    by = list(by)
-    ordinal = F.row_number().over(Window.partitionBy(*by).orderBy("rank"))
-    numbered = hits.select(*by, "rank", ordinal.alias("j"))
-    sums = (
-        numbered.select("*", F.explode(_ks(ks)).alias("k"))
-        .where(F.col("rank") <= F.col("k"))
-        .groupBy(*by, "k")
-        .agg(
-            F.sum(F.col("j") / F.col("rank")).alias("_precision"),
-            F.sum(dcg("rank")).alias("_dcg"),
-        )
+    per_user = ranked.groupBy(*by).agg(
+        F.array_sort(F.collect_list("rank")).alias("hits"),
+        F.count(KEY).alias("n_keys"),
+        F.coalesce(F.sum(F.when(F.col(KEY).isNotNull(), F.col("plays"))), F.lit(0)).alias("n_plays"),
+    )
+    scored = per_user.select("*", F.explode(_ks(ks)).alias("k")).withColumn(
+        "hits", F.filter("hits", lambda rank: rank <= F.col("k"))
     )
-    scored = sums.join(sizes, by)
     relevant = F.col("n_keys") if convention == SET else F.col("n_plays")
     capped = F.least(relevant, F.col("k"))
-    ap_denominator = capped if convention == SET else relevant
     return scored.select(
         *by,
         F.col("k").cast("int").alias("k"),
-        average_precision("_precision", ap_denominator).alias("ap"),
-        ratio("_dcg", ideal_dcg(capped)).alias("ndcg"),
+        average_precision(hit_precision("hits"), capped if convention == SET else relevant).alias("ap"),
+        ratio(hit_gain("hits"), ideal_dcg(capped)).alias("ndcg"),
     )
 
 
-def user_metrics(users: DataFrame, scores: DataFrame, ks: Sequence[int] = KS) -> DataFrame:
-    """``user_id``, ``k``, ``ap``, ``ndcg`` for every user in ``users`` and every k."""
-    grid = users.select(USER, F.explode(_ks(ks)).alias("k"))
-    return grid.join(scores, [USER, "k"], "left").select(
-        USER,
-        F.col("k").cast("int").alias("k"),
-        F.coalesce("ap", F.lit(0.0)).alias("ap"),
-        F.coalesce("ndcg", F.lit(0.0)).alias("ndcg"),
-    )
+def _means(scores: DataFrame, cohorts: dict[str, tuple[Column, Sequence[int]]]) -> DataFrame:
+    """``cohort``, ``k``, ``n_users``, ``map``, ``ndcg`` of each named condition at its ks.
+
+    One global aggregation computes all of them, so an empty cohort has its rows too.
+    """
+    def row(name: str, member: Column, k: int) -> Column:
+        counted = member & (F.col("k") == k)
+        n_users = F.count_if(counted)
+        return F.struct(
+            F.lit(name).alias("cohort"),
+            F.lit(int(k)).alias("k"),
+            n_users.alias("n_users"),
+            *[
+                ratio(F.coalesce(F.sum(F.when(counted, F.col(metric))), F.lit(0.0)), n_users).alias(name)
+                for metric, name in (("ap", "map"), ("ndcg", "ndcg"))
+            ],
+        )
+
+    rows = [row(name, member, k) for name, (member, ks) in cohorts.items() for k in ks]
+    return scores.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def cohort_summary(
     scores: DataFrame,
-    cohort: DataFrame,
+    cohort: DataFrame | None = None,
     ks: Sequence[int] = KS,
     keep_empty: bool = True,
 ) -> DataFrame:
-    """``k``, ``n_users``, ``map``, ``ndcg``: means over the users of ``cohort``.
-
-    Users without a score count as 0.  With ``keep_empty`` False an empty
-    cohort gives no rows.
-    """
-    members = cohort.select(USER).distinct()
-    sums = (
-        scores.join(members, USER, "left_semi")
-        .groupBy("k")
-        .agg(F.sum("ap").alias("_ap"), F.sum("ndcg").alias("_ndcg"))
-    )
-    size = members.agg(F.count(F.lit(1)).alias("n_users"))
-    if not keep_empty:
-        size = size.where(F.col("n_users") > 0)
-    grid = size.select("n_users", F.explode(_ks(ks)).alias("k"))
-    return grid.join(F.broadcast(sums), "k", "left").select(
-        F.col("k").cast("int").alias("k"),
-        F.col("n_users").cast("long").alias("n_users"),
-        ratio(F.coalesce("_ap", F.lit(0.0)), "n_users").alias("map"),
-        ratio(F.coalesce("_ndcg", F.lit(0.0)), "n_users").alias("ndcg"),
-    )
+    """``k``, ``n_users``, ``map``, ``ndcg``: means over the users of ``scores``, or those of them
+    in ``cohort``.  With ``keep_empty`` False an empty cohort gives no rows."""
+    if cohort is not None:
+        scores = scores.join(cohort.select(USER), USER, "left_semi")
+    found = _means(scores, {"all": (F.lit(True), ks)}).drop("cohort")
+    return found if keep_empty else found.where(F.col("n_users") > 0)
 
 
 def all_and_cold_summary(
     scores: DataFrame,
-    users: DataFrame,
-    cold: DataFrame,
+    trained: DataFrame,
     ks: Sequence[int] = KS,
     cold_ks: Sequence[int] | None = None,
 ) -> DataFrame:
-    """``cohort``, ``k``, ``n_users``, ``map``, ``ndcg`` for cohort 'all' (every user
-    in ``users``) at ``ks`` and cohort 'cold' (users in ``cold``) at ``cold_ks``
-    (default: the last k), the latter only when a cold user exists.
-
-    The per-user scores are read once: users carry a cold flag, and one
-    aggregation per (flag, k) feeds both cohorts.
-    """
-    cold_ks = tuple(cold_ks or (ks[-1],))
-    flagged = (
-        users.select(USER)
-        .distinct()
-        .join(cold.select(USER).distinct().withColumn("_cold", F.lit(True)), USER, "left")
-        .select(USER, F.coalesce("_cold", F.lit(False)).alias("_cold"))
-    )
-    sums = (
-        scores.join(flagged, USER)
-        .groupBy("_cold", "k")
-        .agg(F.sum("ap").alias("_ap"), F.sum("ndcg").alias("_ndcg"))
-    )
-    sizes = flagged.groupBy("_cold").agg(F.count(F.lit(1)).alias("_n"))
-    per_flag = (
-        sizes.select("_cold", "_n", F.explode(_ks(sorted(set(ks) | set(cold_ks)))).alias("k"))
-        .join(sums, ["_cold", "k"], "left")
-        .select("_cold", "k", "_n", F.coalesce("_ap", F.lit(0.0)).alias("_ap"),
-                F.coalesce("_ndcg", F.lit(0.0)).alias("_ndcg"))
-    )
-    everyone = (
-        per_flag.where(F.col("k").isin(*ks))
-        .groupBy("k")
-        .agg(F.sum("_n").alias("n_users"), F.sum("_ap").alias("_ap"), F.sum("_ndcg").alias("_ndcg"))
-        .select(F.lit("all").alias("cohort"), "k", "n_users", "_ap", "_ndcg")
-    )
-    cold_rows = per_flag.where(F.col("_cold") & F.col("k").isin(*cold_ks)).select(
-        F.lit("cold").alias("cohort"), "k", F.col("_n").alias("n_users"), "_ap", "_ndcg"
-    )
-    return everyone.unionByName(cold_rows).select(
-        "cohort",
-        F.col("k").cast("int").alias("k"),
-        F.col("n_users").cast("long").alias("n_users"),
-        ratio("_ap", "n_users").alias("map"),
-        ratio("_ndcg", "n_users").alias("ndcg"),
-    )
+    """``cohort``, ``k``, ``n_users``, ``map``, ``ndcg`` for cohort 'all' (every user of
+    ``scores``) at ``ks`` and cohort 'cold' (those not in ``trained``, distinct users) at
+    ``cold_ks`` (default: the last k), the latter only when a cold user exists."""
+    flagged = scores.join(trained.select(USER, F.lit(True).alias("_trained")), USER, "left")
+    cohorts = {"all": (F.lit(True), ks), "cold": (F.col("_trained").isNull(), cold_ks or ks[-1:])}
+    return _means(flagged, cohorts).where("cohort = 'all' or n_users > 0")
 
 
 def cold_start_users(train_plays: DataFrame, test_plays: DataFrame) -> DataFrame:
@@ -288,7 +236,7 @@ def attach_global_recs(ranking: DataFrame, test_plays: DataFrame, tracks: DataFr
     length = listed.agg(F.max("rank")).scalar()
     users = test_users(test_plays)
     grid = users.select(USER, F.explode(F.sequence(F.lit(1), length)).alias("rank"))
-    hits = global_hits(listed, truth_pairs(test_plays, tracks)).select(
+    hits = truth_pairs(test_plays, tracks).join(F.broadcast(listed), KEY).select(
         USER, "rank", F.lit(True).alias("hit")
     )
     return (
@@ -328,11 +276,8 @@ def evaluate_shared_list(
     ks: Sequence[int] = KS,
     convention: str = SET,
 ) -> DataFrame:
-    """Per-user scores of a list shared by all users: ``user_id``, ``k``, ``ap``, ``ndcg``
-    (users with at least one hit only)."""
-    pairs = truth_pairs(test_plays, tracks)
-    hits = global_hits(ranking, pairs)
-    return per_user_scores(hits, truth_sizes(pairs), ks, convention)
+    """Scores of a list shared by all users: ``user_id``, ``k``, ``ap``, ``ndcg`` for every test user."""
+    return per_user_scores(rank_in_shared_list(held_out_pairs(test_plays, tracks), ranking), ks, convention)
 
 
 def evaluate_user_lists(
@@ -342,7 +287,5 @@ def evaluate_user_lists(
     ks: Sequence[int] = KS,
     convention: str = SET,
 ) -> DataFrame:
-    """Per-user scores of per-user lists (``user_id``, ``rank``, ``track_key``)."""
-    pairs = truth_pairs(test_plays, tracks)
-    hits = user_hits(recs, pairs)
-    return per_user_scores(hits, truth_sizes(pairs), ks, convention)
+    """Scores of per-user lists (``user_id``, ``rank``, ``track_key``) for every test user."""
+    return per_user_scores(rank_in_user_lists(held_out_pairs(test_plays, tracks), recs), ks, convention)

@@ -3,7 +3,7 @@
 * ``personal_top_tracks``: each user's own most-played tracks, a baseline that
   assumes people keep listening to what they already play;
 * ``rerank_unseen``: the global popularity order with each user's already
-  played tracks removed, and ``unseen_hits``, its hits without the lists.
+  played tracks removed, and ``rank_among_unseen``, its ranks without the lists.
 
 Per-user top-N uses ``row_number() <= N`` over a window partitioned by user;
 Spark turns the filter into a group limit that runs before the shuffle, so
@@ -67,15 +67,14 @@ def rerank_unseen(
     )
 
 
-def unseen_hits(ranking: DataFrame, matrix: DataFrame, pairs: DataFrame, n: int = DEFAULT_N) -> DataFrame:
-    """``user_id``, ``rank`` of every key of ``pairs`` that ``rerank_unseen`` would list.
+def rank_among_unseen(pairs: DataFrame, ranking: DataFrame, matrix: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """``pairs`` with the ``rank`` that their key has in the list of ``rerank_unseen``, NULL if it isn't there.
 
     A key's rank in a user's list is its global rank less the number of keys above
     it that the user played, so no list is built.
     """
     played = matrix.select(USER, KEY, F.lit(True).alias("_played"))
-    relevant = pairs.select(USER, KEY, F.lit(True).alias("_relevant"))
-    ranked = lookup_join(played.join(relevant, [USER, KEY], "full"), _ranks(ranking), KEY, "inner")
+    ranked = lookup_join(pairs.join(played, [USER, KEY], "full"), _ranks(ranking), KEY)
     above = F.count("_played").over(Window.partitionBy(USER).orderBy("rank"))
-    moved = ranked.select(USER, "_played", "_relevant", (F.col("rank") - above).cast("int").alias("rank"))
-    return moved.where("_relevant and _played is null").where(F.col("rank") <= n).select(USER, "rank")
+    moved = F.when(F.col("_played").isNull(), F.col("rank") - above).cast("int")
+    return ranked.withColumn("rank", F.when(moved <= n, moved)).where("plays is not null").select(*pairs.columns, "rank")

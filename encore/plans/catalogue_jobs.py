@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from encore.operators import catalogue, features, plays, quality, sketches
 from encore.operators.split import holdout_split as split_by_time
-from encore.session import materialize, shared_root
+from encore.session import shared_root
 from encore.sources import (
     read_interactions,
     read_interactions_test,
     read_listening_data,
     read_tracks,
     read_tracks_previous,
-    write_table,
+    store_version,
 )
 
 MAPPING_TABLE = "track_key_mapping"
@@ -45,38 +45,30 @@ def input_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapping_location(spark: SparkSession, data_dir: str) -> str:
-    """Where the mapping of a dataset is stored: one fixed table per dataset
-    under the shared folder, so each run replaces the previous copy."""
+    """Where the mapping of a dataset is stored: one folder per dataset under the shared folder."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/tables/{MAPPING_TABLE}-{digest}"
 
 
-def store_track_mapping(tracks: DataFrame, path: str) -> DataFrame:
-    """Build the msid -> key -> id mapping, write it at ``path`` (replacing any
-    earlier copy) and return the stored table."""
-    write_table(catalogue.track_mapping(tracks), path)
-    return tracks.sparkSession.read.parquet(path)
-
-
 def track_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored catalogue mapping: recording_msid, track_key, track_id."""
-    tracks = read_tracks(spark, data_dir)
-    return store_track_mapping(tracks, mapping_location(spark, data_dir))
+    """The stored catalogue mapping: recording_msid, track_key, track_id.
+
+    Each run stores a new version; results of earlier runs can still be read.
+    """
+    mapping = catalogue.track_mapping(read_tracks(spark, data_dir))
+    return store_version(mapping, mapping_location(spark, data_dir))
 
 
 def track_mapping_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Msids whose track key or id changed since the previous catalogue, so that stored
     ids can be corrected.
 
-    The previous mapping is stored and compared from there; the new one replaces it
-    once the differences are saved.
+    Both mappings are stored, the new one as the current version.
     """
     path = f"{mapping_location(spark, data_dir)}-compared"
-    previous = store_track_mapping(read_tracks_previous(spark, data_dir), path)
-    current = materialize(catalogue.track_mapping(read_tracks(spark, data_dir)))
-    drift = materialize(catalogue.mapping_drift(previous, current))
-    write_table(current, path)
-    return drift
+    previous = store_version(catalogue.track_mapping(read_tracks_previous(spark, data_dir)), path)
+    current = store_version(catalogue.track_mapping(read_tracks(spark, data_dir)), path)
+    return catalogue.mapping_drift(previous, current)
 
 
 def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import als, evaluation, hybrid, indexing, personal, plays, popularity
 from encore.operators.split import fold_of, holdout_split
+from encore.session import materialize
 from encore.sources import read_interactions, read_listening_data, read_tracks
 
 K100 = (100,)
@@ -43,16 +44,12 @@ def attach_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.attach_user_recs(recs, data.interactions_test, data.tracks)
 
 
-def _summary_all(scores: DataFrame, data) -> DataFrame:
-    return evaluation.cohort_summary(scores, evaluation.test_users(data.interactions_test))
-
-
 def personal_top_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP@k and NDCG@k of each user's own most-played tracks on the held-out log."""
     data = read_listening_data(spark, data_dir)
     recs = personal.personal_top_tracks(_matrix(data))
     scores = evaluation.evaluate_user_lists(recs, data.interactions_test, data.tracks)
-    return _summary_all(scores, data)
+    return evaluation.cohort_summary(scores)
 
 
 def rerank_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +63,9 @@ def rerank_unseen_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP@k and NDCG@k of popularity lists without already-played tracks."""
     data = read_listening_data(spark, data_dir)
     ranking = popularity.full_ranking(data.interactions, data.tracks)
-    pairs = evaluation.truth_pairs(data.interactions_test, data.tracks)
-    hits = personal.unseen_hits(ranking, _matrix(data), pairs)
-    return _summary_all(evaluation.per_user_scores(hits, evaluation.truth_sizes(pairs)), data)
+    pairs = evaluation.held_out_pairs(data.interactions_test, data.tracks)
+    ranked = personal.rank_among_unseen(pairs, ranking, _matrix(data))
+    return evaluation.cohort_summary(evaluation.per_user_scores(ranked))
 
 
 def _fit(data, **params) -> als.ImplicitModel:
@@ -106,7 +103,7 @@ def als_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP@k and NDCG@k of 100-track implicit ALS lists on the held-out log."""
     data = read_listening_data(spark, data_dir)
-    return _summary_all(_als_scores(data, evaluation.KS, popularity.DEFAULT_N), data)
+    return evaluation.cohort_summary(_als_scores(data, evaluation.KS, popularity.DEFAULT_N))
 
 
 def _popularity_scores(data, ks: Sequence[int], n: int) -> DataFrame:
@@ -121,12 +118,7 @@ def _als_scores(data, ks: Sequence[int], n: int, **params) -> DataFrame:
 
 
 def _cohorts(scores: DataFrame, data, ks: Sequence[int]) -> DataFrame:
-    return evaluation.all_and_cold_summary(
-        scores,
-        evaluation.test_users(data.interactions_test),
-        evaluation.cold_start_users(data.interactions, data.interactions_test),
-        ks,
-    )
+    return evaluation.all_and_cold_summary(scores, plays.distinct_users(data.interactions), ks)
 
 
 def _model_scores(data, models: Sequence[str], ks: Sequence[int], n: int, als_params: dict) -> dict[str, DataFrame]:
@@ -197,14 +189,14 @@ def hybrid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity fitted on each user's earlier plays, scored on their last fifth.
 
-    The split is reduced once to (split, user, msid) play counts; the training
-    counts, the held-out truth and the held-out users all read that table, so
-    the per-user ordering runs once.
+    The split is reduced once to (split, user, msid) play counts, which are
+    stored: the training counts and the held-out truth both read that table, so the
+    log is read and each user's plays are ordered once.
     """
     tracks = read_tracks(spark, data_dir)
     split = holdout_split(read_interactions(spark, data_dir))
-    per_pair = split.groupBy("split", "user_id", "recording_msid").agg(
-        F.count(F.lit(1)).alias("plays")
+    per_pair = materialize(
+        split.groupBy("split", "user_id", "recording_msid").agg(F.count(F.lit(1)).alias("plays"))
     )
     trained = per_pair.where(F.col("split") == "train")
     key_counts = (
@@ -215,16 +207,13 @@ def holdout_popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFra
         .agg(F.sum("plays").cast("long").alias("plays"))
     )
     ranking = popularity.top_n(key_counts, "plays")
-    held = per_pair.where(F.col("split") == "test")
+    held = per_pair.where(F.col("split") == "test").select("user_id", "recording_msid", "plays")
     truth = (
-        plays.join_catalogue(held.select("user_id", "recording_msid", "plays"), tracks, "inner")
+        plays.join_catalogue(held, tracks, "left")
         .groupBy("user_id", "track_key")
         .agg(F.sum("plays").cast("long").alias("plays"))
     )
-    scores = evaluation.per_user_scores(
-        evaluation.global_hits(ranking, truth), evaluation.truth_sizes(truth)
-    )
-    return evaluation.cohort_summary(scores, held.select("user_id").distinct())
+    return evaluation.cohort_summary(evaluation.per_user_scores(evaluation.rank_in_shared_list(truth, ranking)))
 
 
 def kfold_evaluate(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
@@ -232,9 +221,12 @@ def kfold_evaluate(spark: SparkSession, data_dir: str, n_folds: int = 5) -> Data
 
     For fold f the list is fitted on the plays of all other folds, and each
     user with pairs in f is scored against their keys in f.  Per-fold means
-    are summarised by their mean and sample deviation per k.
+    are summarised by their mean and sample deviation per k.  The matrix is stored,
+    so the log is read once.
     """
-    matrix = plays.interaction_matrix(read_interactions(spark, data_dir), read_tracks(spark, data_dir))
+    matrix = materialize(
+        plays.interaction_matrix(read_interactions(spark, data_dir), read_tracks(spark, data_dir))
+    )
     folded = matrix.withColumn("fold", fold_of(n_folds=n_folds))
     per_key_fold = folded.groupBy("track_key", "fold").agg(F.sum("plays").alias("_in"))
     totals = per_key_fold.groupBy("track_key").agg(F.sum("_in").alias("_total"))
@@ -252,21 +244,9 @@ def kfold_evaluate(spark: SparkSession, data_dir: str, n_folds: int = 5) -> Data
         .where(F.col("rank") <= popularity.DEFAULT_N)
         .select("fold", "rank", "track_key")
     )
-    hits = folded.join(F.broadcast(lists), ["fold", "track_key"]).select("user_id", "fold", "rank")
-    sizes = folded.groupBy("user_id", "fold").agg(
-        F.count(F.lit(1)).alias("n_keys"), F.sum("plays").alias("n_plays")
-    )
-    scores = evaluation.per_user_scores(hits, sizes, evaluation.KS, by=("user_id", "fold"))
-    fold_users = sizes.groupBy("fold").agg(F.count(F.lit(1)).alias("_users"))
-    ks = F.array(*[F.lit(k) for k in evaluation.KS])
-    fold_grid = fold_users.select("fold", "_users", F.explode(ks).alias("k"))
-    sums = scores.groupBy("fold", "k").agg(F.sum("ap").alias("_ap"), F.sum("ndcg").alias("_ndcg"))
-    per_fold = fold_grid.join(sums, ["fold", "k"], "left").select(
-        "fold",
-        "k",
-        (F.coalesce("_ap", F.lit(0.0)) / F.col("_users")).alias("map"),
-        (F.coalesce("_ndcg", F.lit(0.0)) / F.col("_users")).alias("ndcg"),
-    )
+    ranked = evaluation.rank_in_shared_list(folded, lists, by=("fold",))
+    scores = evaluation.per_user_scores(ranked, by=("user_id", "fold"))
+    per_fold = scores.groupBy("fold", "k").agg(F.avg("ap").alias("map"), F.avg("ndcg").alias("ndcg"))
     return per_fold.groupBy("k").agg(
         F.avg("map").alias("map_mean"),
         F.stddev_samp("map").alias("map_stddev"),

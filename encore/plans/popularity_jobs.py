@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from encore.operators import catalogue, evaluation, plays, popularity
 from encore.session import shared_root
 from encore.sources import (
+    read_current,
     read_interactions,
     read_interactions_test,
     read_listening_data,
     read_tracks,
-    write_table,
+    store_version,
 )
 
 K100 = (100,)
@@ -33,7 +34,7 @@ def popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = read_listening_data(spark, data_dir)
     ranking = popularity.popularity_top_n(data.interactions, data.tracks)
     scores = evaluation.evaluate_shared_list(ranking, data.interactions_test, data.tracks)
-    return evaluation.cohort_summary(scores, evaluation.test_users(data.interactions_test))
+    return evaluation.cohort_summary(scores)
 
 
 def fitted_list_location(spark: SparkSession, data_dir: str) -> str:
@@ -43,16 +44,15 @@ def fitted_list_location(spark: SparkSession, data_dir: str) -> str:
 
 
 def fit_popularity(tracks: DataFrame, interactions: DataFrame, path: str, n: int = popularity.DEFAULT_N) -> None:
-    """Store the ``n`` most-played tracks with their dense ids at ``path``, replacing any
-    earlier list."""
+    """Store the ``n`` most-played tracks with their dense ids as the current list at ``path``."""
     ranking = popularity.popularity_top_n(interactions, tracks, n).select("rank", "track_key")
     ids = catalogue.track_dense_ids(tracks)
-    write_table(ids.join(F.broadcast(ranking), "track_key").select("rank", "track_key", "track_id"), path)
+    store_version(ids.join(F.broadcast(ranking), "track_key").select("rank", "track_key", "track_id"), path)
 
 
 def serve_popularity(spark: SparkSession, path: str, n: int = popularity.DEFAULT_N) -> DataFrame:
-    """The first ``n`` tracks of the list stored at ``path``; fails if none was fitted."""
-    return popularity.popularity_predict(spark.read.parquet(path), n)
+    """The first ``n`` tracks of the current list at ``path``; fails if none was fitted."""
+    return popularity.popularity_predict(read_current(spark, path), n)
 
 
 def popularity_predict(spark: SparkSession, data_dir: str, n: int = popularity.DEFAULT_N) -> DataFrame:
@@ -67,8 +67,8 @@ def popularity_cold_start_evaluation(spark: SparkSession, data_dir: str) -> Data
     data = read_listening_data(spark, data_dir)
     ranking = popularity.popularity_top_n(data.interactions, data.tracks)
     scores = evaluation.evaluate_shared_list(ranking, data.interactions_test, data.tracks, K100)
-    cold = evaluation.cold_start_users(data.interactions, data.interactions_test)
-    return evaluation.cohort_summary(scores, cold, K100, keep_empty=False)
+    cold = scores.join(plays.distinct_users(data.interactions), "user_id", "left_anti")
+    return evaluation.cohort_summary(cold, ks=K100, keep_empty=False)
 
 
 def track_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +138,7 @@ def attach_global_recs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _users_metrics(spark: SparkSession, data_dir: str, convention: str) -> DataFrame:
     data = read_listening_data(spark, data_dir)
     ranking = popularity.popularity_top_n(data.interactions, data.tracks)
-    scores = evaluation.evaluate_shared_list(
-        ranking, data.interactions_test, data.tracks, convention=convention
-    )
-    return evaluation.user_metrics(evaluation.test_users(data.interactions_test), scores)
+    return evaluation.evaluate_shared_list(ranking, data.interactions_test, data.tracks, convention=convention)
 
 
 def user_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +163,7 @@ def list_convention_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = evaluation.evaluate_shared_list(
         ranking, data.interactions_test, data.tracks, convention=evaluation.LIST
     )
-    return evaluation.cohort_summary(scores, evaluation.test_users(data.interactions_test))
+    return evaluation.cohort_summary(scores)
 
 
 def low_activity_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +201,7 @@ def damped_popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFram
     data = read_listening_data(spark, data_dir)
     ranking = popularity.popularity_damped(data.interactions, data.tracks)
     scores = evaluation.evaluate_shared_list(ranking, data.interactions_test, data.tracks)
-    return evaluation.cohort_summary(scores, evaluation.test_users(data.interactions_test))
+    return evaluation.cohort_summary(scores)
 
 
 def time_weighted_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +209,7 @@ def time_weighted_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = read_listening_data(spark, data_dir)
     ranking = popularity.popularity_time_weighted(data.interactions, data.tracks)
     scores = evaluation.evaluate_shared_list(ranking, data.interactions_test, data.tracks)
-    return evaluation.cohort_summary(scores, evaluation.test_users(data.interactions_test))
+    return evaluation.cohort_summary(scores)
 
 
 def cold_start_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

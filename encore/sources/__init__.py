@@ -5,6 +5,7 @@ from encore.sources.parquet import (
     PLAY_COLUMNS,
     ListeningData,
     MissingColumnsError,
+    read_current,
     read_interactions,
     read_interactions_test,
     read_listening_data,
@@ -12,8 +13,8 @@ from encore.sources.parquet import (
     read_tracks,
     read_tracks_previous,
     require_columns,
+    store_version,
     table_path,
-    write_table,
 )
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "PLAY_COLUMNS",
     "ListeningData",
     "MissingColumnsError",
+    "read_current",
     "read_interactions",
     "read_interactions_test",
     "read_listening_data",
@@ -28,6 +30,6 @@ __all__ = [
     "read_tracks",
     "read_tracks_previous",
     "require_columns",
+    "store_version",
     "table_path",
-    "write_table",
 ]

@@ -13,9 +13,12 @@ before any job runs, and keep every other column for the caller.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CATALOGUE_COLUMNS = ("recording_msid", "recording_mbid")
 PLAY_COLUMNS = ("user_id", "recording_msid")
@@ -86,6 +89,20 @@ def read_listening_data(spark: SparkSession, data_dir: str) -> ListeningData:
     )
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier copy."""
-    df.write.mode("overwrite").parquet(path)
+def store_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` under ``path`` as its current version and return the stored table.
+
+    Every version has a folder of its own and is listed in ``path/versions`` once it is
+    complete.  So results that still read an earlier version stay valid, and a
+    writer that fails leaves the current one as it is.  Old versions are kept.
+    """
+    spark, version = df.sparkSession, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/{version}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/versions")
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The version of a table that ``store_version`` stored last under ``path``; fails if there is none."""
+    version = spark.read.parquet(f"{path}/versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path}/{version}")

@@ -176,3 +176,19 @@ def test_odd_rows_agree_when_nothing_is_broadcast(spark, odd_dir, monkeypatch, n
     for module in (popularity_jobs, catalogue_jobs, model_jobs):
         job = job or getattr(module, name, None)
     assert_same(job(spark, odd_dir), reference_sql()[name], odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "logs"),
+    [
+        (popularity_jobs.popularity_evaluation, {"interactions": 1, "interactions_test": 1}),
+        (model_jobs.personal_top_evaluation, {"interactions": 1, "interactions_test": 1}),
+        (model_jobs.kfold_evaluate, {"interactions": 0}),
+        (model_jobs.holdout_popularity_evaluation, {"interactions": 0}),
+    ],
+)
+def test_evaluations_read_each_log_once(spark, sf0001, job, logs):
+    """Jobs that store a reduced log first don't read the log again in their final plan."""
+    spark.conf.set("spark.sql.maxMetadataValueLength", "10000")
+    plan = _plan(job(spark, sf0001))
+    assert {log: plan.count(f"/{log}.parquet]") for log in logs} == logs

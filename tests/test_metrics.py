@@ -22,28 +22,24 @@ CASES = [
 
 
 def _frames(spark, cases):
-    recs, truth, users = [], [], []
+    recs, truth = [], []
     for user, (ranking, played, *_rest) in enumerate(cases):
-        users.append((user,))
         recs += [(user, rank, str(item)) for rank, item in enumerate(ranking, start=1)]
         counts = {}
         for item in played:
             counts[str(item)] = counts.get(str(item), 0) + 1
-        truth += [(user, item, n) for item, n in counts.items()]
+        truth += [(user, item, n) for item, n in counts.items()] or [(user, None, 1)]
     recs_df = spark.createDataFrame(recs, "user_id bigint, rank int, track_key string")
     truth_df = spark.createDataFrame(truth, "user_id bigint, track_key string, plays bigint")
-    users_df = spark.createDataFrame(users, "user_id bigint")
-    return recs_df, truth_df, users_df
+    return recs_df, truth_df
 
 
 @pytest.mark.parametrize("convention", [evaluation.SET, evaluation.LIST])
 def test_single_user_cases(spark, convention):
     for index, case in enumerate(CASES):
-        recs, truth, users = _frames(spark, [case])
-        k = case[2]
-        hits = evaluation.user_hits(recs, truth)
-        scores = evaluation.per_user_scores(hits, evaluation.truth_sizes(truth), (k,), convention)
-        row = evaluation.user_metrics(users, scores, (k,)).collect()[0]
+        recs, truth = _frames(spark, [case])
+        ranked = evaluation.rank_in_user_lists(truth, recs)
+        row = evaluation.per_user_scores(ranked, (case[2],), convention).collect()[0]
         want_ap, want_ndcg = (case[3], case[4]) if convention == evaluation.SET else (case[5], case[6])
         assert round(row["ap"], 6) == pytest.approx(want_ap, abs=1e-6), index
         assert round(row["ndcg"], 6) == pytest.approx(want_ndcg, abs=1e-6), index
@@ -56,11 +52,10 @@ def test_means_match_mllib_ranking_metrics(spark):
         ranking = rng.sample(range(30), rng.randint(0, 12))
         played = rng.sample(range(30), rng.randint(1, 8))
         cases.append((ranking, played, 0, 0, 0, 0, 0))
-    recs, truth, users = _frames(spark, cases)
+    recs, truth = _frames(spark, cases)
     ks = (1, 3, 5, 10)
-    hits = evaluation.user_hits(recs, truth)
-    scores = evaluation.per_user_scores(hits, evaluation.truth_sizes(truth), ks)
-    ours = {r["k"]: (r["map"], r["ndcg"]) for r in evaluation.cohort_summary(scores, users, ks).collect()}
+    scores = evaluation.per_user_scores(evaluation.rank_in_user_lists(truth, recs), ks)
+    ours = {r["k"]: (r["map"], r["ndcg"]) for r in evaluation.cohort_summary(scores, ks=ks).collect()}
     pairs = spark.sparkContext.parallelize(
         [([str(i) for i in ranking], [str(i) for i in set(played)]) for ranking, played, *_ in cases]
     )

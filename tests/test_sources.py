@@ -1,4 +1,4 @@
-"""Input checks and the stored mapping table."""
+"""Input checks and stored tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from encore.plans import catalogue_jobs
-from encore.sources import MissingColumnsError, read_listening_data, read_tracks
+from encore.plans import catalogue_jobs, popularity_jobs
+from encore.sources import MissingColumnsError, read_current, read_listening_data, read_tracks, store_version
 from fixtures import TRACKS, plays_df, tracks_df
+from oracle import normalized
 
 
 def test_missing_required_column_fails(spark):
@@ -37,12 +39,17 @@ def test_extra_columns_are_kept(spark):
     assert inventory == {"tracks": (5, 4), "interactions": (1, 4), "interactions_test": (1, 5)}
 
 
-def test_stored_mapping_is_replaced(spark):
-    folder = tempfile.mkdtemp(prefix="encore-mapping-")
-    path = os.path.join(folder, "mapping")
-    first = catalogue_jobs.store_track_mapping(tracks_df(spark, TRACKS), path)
-    assert first.count() == 5
-    second = catalogue_jobs.store_track_mapping(tracks_df(spark, TRACKS[:2]), path)
-    assert sorted((r["recording_msid"], r["track_key"], r["track_id"]) for r in second.collect()) == [
-        ("m1", "A", 0), ("m2", "A", 0)
-    ]
+def test_stored_versions_stay_readable(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with pytest.raises(AnalysisException):
+        read_current(spark, path)
+    first = store_version(spark.range(5), path)
+    second = store_version(spark.range(2), path)
+    assert (first.count(), second.count(), read_current(spark, path).count()) == (5, 2, 2)
+
+
+@pytest.mark.parametrize("job", [catalogue_jobs.track_mapping, popularity_jobs.popularity_predict])
+def test_results_outlive_a_second_run(spark, sf0001, job):
+    first = job(spark, sf0001)
+    second = job(spark, sf0001)
+    assert normalized(first.collect()) == normalized(second.collect())

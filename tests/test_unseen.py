@@ -1,4 +1,4 @@
-"""Popularity lists without played tracks, and their hits, against brute force."""
+"""Popularity lists without played tracks, and the ranks of held-out tracks in them, against brute force."""
 
 from __future__ import annotations
 
@@ -25,9 +25,10 @@ def test_lists_and_hits_match_brute_force(spark, n):
     assert rows_of(got, "user_id", "rank", "track_key") == sorted(
         (u, rank, k) for u, keys in lists.items() for rank, k in enumerate(keys, 1)
     )
-    hits = personal.unseen_hits(ranking, matrix, held, n)
-    assert rows_of(hits, "user_id", "rank") == sorted(
-        (u, rank) for u, keys in lists.items() for rank, k in enumerate(keys, 1) if k in HELD[u]
+    ranked = personal.rank_among_unseen(held.selectExpr("*", "1 as plays"), ranking, matrix, n)
+    assert ranked.count() == held.count()
+    assert rows_of(ranked.where("rank is not null"), "user_id", "track_key", "rank") == sorted(
+        (u, k, rank) for u, keys in lists.items() for rank, k in enumerate(keys, 1) if k in HELD[u]
     )
 
 
