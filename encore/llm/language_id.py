@@ -4,10 +4,12 @@ Every language has a probability for each piece of a fixed public vocabulary.  A
 word's likelihood is the sum over all ways to cut it into pieces, which a forward
 pass over its bytes computes; a text's is the product over its words.  The piece
 probabilities are learned by expectation maximisation over the same segmentations.
+Scripts without spaces give very long words; learning cuts these into parts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,13 +22,13 @@ from encore.llm.tokens import MAX_CHUNKS, byte_characters, load_tokenizer
 from encore.llm.words import PrefixHash, seeded
 
 UNDETERMINED = "und"
-#: The fit uses this many texts of each language, and their most frequent words.
+#: The fit uses this many texts of each language, and as many of their most frequent words.
 SAMPLE_TEXTS = 300
-SAMPLE_WORDS = 100_000
+SAMPLE_WORDS = 50_000
 FIT_ROUNDS = 3
-MAX_PIECE_BYTES = 8
 SLICE_TEXTS = 500
-_FIT_WORD_BYTES = 24
+#: Learning cuts longer words, so that their likelihood doesn't underflow.
+PART_BYTES = 24
 _TINY = 1e-100
 
 #: ASCII bytes other than letters become spaces; all other bytes stay.
@@ -38,19 +40,31 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(_LETTERS).split()
 
 
+def parts_of(word: bytes) -> list[tuple[bytes, bool]]:
+    """Cut a word between characters into parts of at most ``PART_BYTES``; tell which don't end it."""
+    parts = []
+    while len(word) > PART_BYTES:
+        cut = next(n for n in range(PART_BYTES, 0, -1) if word[n] & 0xC0 != 0x80)
+        parts.append((word[:cut], True))
+        word = word[cut:]
+    return [*parts, (word, False)]
+
+
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> np.ndarray:
-    """Hashes of the vocabulary's pieces, sorted; one that ends a word is one higher."""
+def _pieces(path: str) -> tuple[np.ndarray, int]:
+    """Hashes of the pieces that words can have, sorted, and the length of the longest;
+    the hash of one that ends a word is one higher."""
     byte_of = {c: b for b, c in byte_characters().items()}
     found = set()
     for token in load_tokenizer(path).get_vocab(with_added_tokens=False):
         plain = token.removesuffix("</w>")
-        if 0 < len(plain) <= MAX_PIECE_BYTES:
-            found.add((bytes(byte_of[c] for c in plain), plain != token))
+        piece = bytes(byte_of[c] for c in plain)
+        if piece and piece == piece.translate(_LETTERS):
+            found.add((piece, plain != token))
     pieces, ends = zip(*sorted(found))
     bounds = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
     hashes = _hashes(b"".join(pieces)).of(bounds[:-1], bounds[1:]) + np.array(ends, np.uint64)
-    return np.sort(hashes)
+    return np.sort(hashes), max(map(len, pieces))
 
 
 def _hashes(data: bytes) -> PrefixHash:
@@ -58,22 +72,27 @@ def _hashes(data: bytes) -> PrefixHash:
 
 
 class Segmentations:
-    """All pieces that can end at each byte of many words, longest words first."""
+    """All pieces that can end at each byte of many words, longest words first.
+
+    ``unfinished`` marks words that are parts, after which the word goes on.
+    """
 
-    def __init__(self, words: list[bytes], path: str):
+    def __init__(self, words: list[bytes], path: str, unfinished: np.ndarray | None = None):
         self.order = sorted(range(len(words)), key=lambda i: -len(words[i]))
         ordered = [words[i] for i in self.order]
         self.lengths = np.array([len(w) for w in ordered])
         self._starts = np.cumsum(self.lengths) - self.lengths
-        self._sums, self._known = _hashes(b"".join(ordered)), _pieces(path)
+        self._finished = np.ones(len(words), dtype=bool) if unfinished is None else ~unfinished[self.order]
+        self._sums = _hashes(b"".join(ordered))
+        self._known, self.longest = _pieces(path)
 
     def ending_at(self, end: int) -> tuple[int, np.ndarray]:
         """How many words reach byte ``end``, and their pieces that end there by size;
         the number of pieces stands for none."""
         active = int(np.searchsorted(-self.lengths, -end, side="right"))
         stops = (self._starts[:active] + end)[:, None]
-        hashes = self._sums.of(stops - np.arange(1, min(end, MAX_PIECE_BYTES) + 1), stops)
-        hashes += (self.lengths[:active] == end)[:, None].astype(np.uint64)
+        hashes = self._sums.of(stops - np.arange(1, min(end, self.longest) + 1), stops)
+        hashes += (self._finished[:active] & (self.lengths[:active] == end))[:, None].astype(np.uint64)
         at = np.minimum(np.searchsorted(self._known, hashes), len(self._known) - 1)
         return active, np.where(self._known[at] == hashes, at, len(self._known))
 
@@ -86,7 +105,7 @@ def word_scores(words: list[bytes], chances: np.ndarray, path: str) -> np.ndarra
     for end in range(1, int(lattice.lengths.max(initial=0)) + 1):
         active, pieces = lattice.ending_at(end)
         now = sum(last[-k - 1][:active] * chances[pieces[:, k]] for k in range(pieces.shape[1]))
-        last = [*(a[:active] for a in last[1 - MAX_PIECE_BYTES :]), now]
+        last = [*(a[:active] for a in last[1 - lattice.longest :]), now]
         low = np.flatnonzero(now.max(axis=1) < _TINY)
         if len(low):
             scale = np.maximum(now[low].max(axis=1, keepdims=True), 1e-300)
@@ -100,20 +119,20 @@ def word_scores(words: list[bytes], chances: np.ndarray, path: str) -> np.ndarra
     return out
 
 
-def fit_pieces(words: list[bytes], counts: np.ndarray, path: str) -> np.ndarray:
-    """Piece probabilities for each language from its word counts, ``counts[word, language]``."""
-    short = [i for i, w in enumerate(words) if len(w) <= _FIT_WORD_BYTES]
-    lattice = Segmentations([words[i] for i in short], path)
-    counts = counts[short][lattice.order]
+def fit_pieces(parts: list[tuple[bytes, bool]], counts: np.ndarray, path: str) -> np.ndarray:
+    """Piece probabilities for each language from its counts of parts, ``counts[part, language]``."""
+    words, unfinished = zip(*parts)
+    lattice = Segmentations(list(words), path, np.array(unfinished))
+    counts = counts[lattice.order]
     steps = [lattice.ending_at(end) for end in range(1, int(lattice.lengths.max(initial=0)) + 1)]
-    size, languages = len(_pieces(path)), counts.shape[1]
+    size, languages = len(_pieces(path)[0]), counts.shape[1]
     used = np.zeros((size + 1, languages))
     for active, pieces in steps:
         for k in range(pieces.shape[1]):
             np.add.at(used, pieces[:, k], counts[:active])
     chances = _smoothed(used)
     for _ in range(FIT_ROUNDS):
-        ahead = [np.ones((len(short), languages))]
+        ahead = [np.ones((len(words), languages))]
         for active, pieces in steps:
             ahead.append(sum(ahead[-k - 1][:active] * chances[pieces[:, k]] for k in range(pieces.shape[1])))
         behind = [np.zeros_like(a) for a in ahead]
@@ -178,12 +197,43 @@ def _predict(path: str, languages: list[str], chances: np.ndarray):
     return predict
 
 
-def _listed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _listed_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [words_of(t or "") for t in batch.column(1).to_pylist()]
-        languages = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(w) for w in words])
-        columns = [pa.array(languages, pa.string()), pa.array([w for ws in words for w in ws], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["lang", "word"])
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            counts = Counter(part for word in words_of(text) for part in parts_of(word))
+            words, unfinished = zip(*counts) if counts else ((), ())
+            columns = [
+                pa.array([lang] * len(words), pa.string()),
+                pa.array(words, pa.binary()),
+                pa.array(unfinished, pa.bool_()),
+                pa.array(counts.values(), pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "unfinished", "n"])
+
+
+def _sampled_parts(labelled: DataFrame) -> DataFrame:
+    """``lang``, ``word``, ``unfinished``, ``n`` of the texts that each language learns from.
+
+    The texts with the smallest hashes are chosen by these alone, so that only the chosen
+    ones are moved.  Repeated rows count once.
+    """
+    hashed = labelled.select("lang", "text", F.xxhash64("id", "text").alias("hash"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = (
+        hashed.select("lang", "hash")
+        .distinct()
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= SAMPLE_TEXTS)
+        .drop("place")
+    )
+    texts = hashed.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
+    counted = (
+        texts.mapInArrow(_listed_parts, "lang string, word binary, unfinished boolean, n long")
+        .groupBy("lang", "word", "unfinished")
+        .agg(F.sum("n").alias("n"))
+    )
+    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word", "unfinished")
+    return counted.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= SAMPLE_WORDS).drop("place")
 
 
 def held_out(id_col: str, folds: int = 4, fold: int = 2) -> Column:
@@ -212,21 +262,14 @@ def identify_language(
         F.col(lang_col).cast("string").alias("lang"),
         held_out(id_col).alias("held_out"),
     )
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "text")
-    sample = (
-        rows.where("not held_out and lang is not null and text is not null")
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= SAMPLE_TEXTS)
-        .select("lang", "text")
-    )
-    counted = sample.mapInArrow(_listed_words, "lang string, word binary").groupBy("lang", "word").count()
-    listed = counted.orderBy(F.desc("count"), "lang", "word").limit(SAMPLE_WORDS).toPandas()
-    languages, words = sorted(set(listed["lang"])), sorted({bytes(w) for w in listed["word"]})
-    counts = np.zeros((len(words), len(languages)))
-    at = {w: i for i, w in enumerate(words)}
-    places = [at[bytes(w)] for w in listed["word"]], [languages.index(x) for x in listed["lang"]]
-    counts[places] = listed["count"]
-    chances = fit_pieces(words, counts, tokenizer_path) if words else np.zeros((1, 0))
+    listed = _sampled_parts(rows.where("not held_out and lang is not null and text is not null")).toPandas()
+    languages = sorted(set(listed["lang"]))
+    keys = list(zip(map(bytes, listed["word"]), listed["unfinished"]))
+    parts = sorted(set(keys))
+    at = {part: i for i, part in enumerate(parts)}
+    counts = np.zeros((len(parts), len(languages)))
+    counts[[at[key] for key in keys], [languages.index(lang) for lang in listed["lang"]]] = listed["n"]
+    chances = fit_pieces(parts, counts, tokenizer_path) if parts else np.zeros((1, 0))
 
     predicted = rows.select("id", "text").mapInArrow(
         _predict(tokenizer_path, languages, chances), "id long, lang_pred string, score double"

@@ -9,15 +9,16 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from encore.llm import lm_scoring
 from encore.llm.chat import escape, format_conversations, format_digests, format_turns, read_turns, unescape
-from encore.llm.language_id import identify_language
+from encore.llm.language_id import PART_BYTES, fit_pieces, identify_language, parts_of, word_scores
 from encore.llm.lm_scoring import score_texts
 from encore.llm.sharding import shuffled_position, shuffled_shards
-from encore.llm.tokens import tokenizer_file
+from encore.llm.tokens import byte_characters, load_tokenizer, tokenizer_file
 
 WORDS = tokenizer_file("word_bpe_49k.json")
 
@@ -42,6 +43,45 @@ def test_language_of_held_out_documents(spark, documents):
     assert identify_language(docs.limit(0), WORDS).count() == 0
 
 
+def test_word_scores_sum_over_all_segmentations():
+    words = [b"the", b"internationalization", "größe".encode(), "中文".encode(), b"zzz", b"a"]
+    chances = fit_pieces([(w, False) for w in words], np.eye(len(words)), WORDS)
+    byte_of = {c: b for b, c in byte_characters().items()}
+    vocabulary = load_tokenizer(WORDS).get_vocab(with_added_tokens=False)
+    pieces = {(bytes(byte_of[c] for c in t.removesuffix("</w>")), t.endswith("</w>")) for t in vocabulary}
+
+    def likelihood(word, chance_of):
+        ways = [1.0] + [0.0] * len(word)
+        for end in range(1, len(word) + 1):
+            for begin in range(end):
+                piece = (word[begin:end], end == len(word))
+                if piece in pieces:
+                    ways[end] += ways[begin] * chance_of(piece)
+        return ways[-1]
+
+    # with equal chances for all pieces, likelihoods are sums over the ways to cut a word
+    equal = np.full_like(chances[:, :1], 0.01)
+    equal[-1] = 0
+    found = word_scores(words, equal, WORDS)[:, 0]
+    assert np.allclose(found, [math.log(likelihood(w, lambda _: 0.01)) for w in words])
+    # what was learned from a word alone makes that word likelier than others do
+    assert (word_scores(words, chances, WORDS).argmax(axis=1) == np.arange(len(words))).all()
+
+
+def test_languages_without_spaces(spark):
+    """Two made-up languages that share half of their letters and have no spaces."""
+    rng = random.Random(2)
+    letters = {"a": "あいうえおかきくけこ", "b": "かきくけこさしすせそ"}
+    rows = [(i, "".join(rng.choices(letters["ab"[i % 2]], k=rng.randrange(40, 200))), "ab"[i % 2]) for i in range(240)]
+    found = identify_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), WORDS)
+    held = found.where("held_out").collect()
+    assert len(held) > 40 and all(r["lang_pred"] == "ab"[r["doc_id"] % 2] for r in held)
+    for _, text, _ in rows[:20]:
+        parts = parts_of(text.encode())
+        assert b"".join(p for p, _ in parts).decode() == text and all(p.decode() and len(p) <= PART_BYTES for p, _ in parts)
+        assert [unfinished for _, unfinished in parts] == [True] * (len(parts) - 1) + [False]
+
+
 @pytest.mark.parametrize("frequent, filter_bytes", [(500_000, 1 << 26), (50, 1 << 26), (50, 0), (500_000, 0), (2_000, 20_000)])
 def test_scores(spark, documents, monkeypatch, frequent, filter_bytes):
     monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
