@@ -128,6 +128,26 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch, block_rows):
     assert sum(got[i]["component_id"] == want[i] for i in want) >= 0.98 * len(want)
 
 
+def test_copies_lengths_and_odd_ids(spark):
+    """Copies of one vector, vectors of two lengths, repeated ids and rows without an id."""
+    rng = np.random.default_rng(6)
+    long, short = rng.normal(size=(2, 6)), rng.normal(size=(2, 3))
+    rows = [(1_000 + n, long[0]) for n in range(3_000)] + [(7, long[0] * 2), (5_000, long[1]), (5_001, long[1])]
+    rows += [(20, short[0]), (11, short[0]), (12, short[1]), (None, short[0]), (11, long[1]), (30, short[1]), (30, short[1])]
+    table = [(i, v.tolist(), 1) for i, v in rows]
+    found = near_vectors(spark.createDataFrame(table, "vec_id long, embedding array<float>, label int")).collect()
+    got = sorted((tuple(r) for r in found if r["vec_id"] is None or not 1_000 <= r["vec_id"] < 4_000), key=repr)
+    assert {tuple(r)[1:] for r in found if r["vec_id"] and 1_000 <= r["vec_id"] < 4_000} == {(3_000, 7, False)}
+    assert got == sorted(
+        [
+            (7, 3_000, 7, True), (11, 1, 11, True), (20, 1, 11, False), (None, 0, None, True),
+            (11, 2, 11, True), (5_000, 2, 11, False), (5_001, 2, 11, False),
+            (12, 2, 12, True), (30, 2, 12, False), (30, 2, 12, False),
+        ],
+        key=repr,
+    )
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates(docs).count() == exact_duplicates(docs).count() == 0
