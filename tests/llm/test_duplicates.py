@@ -83,6 +83,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, blocks):
         assert (r["n_shingles"], r["component_id"], r["kept"]) == (len(sets[i]), want[i], want[i] == i)
 
 
+def test_near_duplicates_without_an_id(spark):
+    rows = [(None, "some words"), (4, "some words"), (9, "Some  words"), (None, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = [(None, 1, None, True), (4, 1, 4, True), (9, 1, 4, False), (None, 0, None, True)]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
+
+
 def _weak_hash(text):
     return F.substring(F.md5(text), 1, 1)
 
