@@ -7,7 +7,10 @@ the job and the dataset folder, together with the size and time of every input
 file it was built from:
 
 * if the log only gained files, the job resumes and reads just these;
-* if a log file or the catalogue was changed or removed, it starts anew.
+* if a log file was changed or removed, it starts anew.
+
+Counts are kept by msid and meet the current catalogue when they are read.  Only the
+job that stores resolved plays also starts anew when the catalogue changed.
 
 State outlives the application only where ``spark.checkpoint.dir`` is set; a
 folder given with ``setCheckpointDir`` is new for each application.
@@ -26,23 +29,27 @@ from encore.sources.parquet import INTERACTIONS, INTERACTIONS_TEST, TRACKS, tabl
 from encore.streaming import jobs
 
 #: Part of every state folder's name; raised when old state no longer fits the jobs.
-STATE_VERSION = 2
+STATE_VERSION = 3
 LOG_COLUMNS = ("user_id", "recording_msid", "listened_at", "inserted_at")
 _INPUTS = "generation int, input string, path string, length long, modified timestamp"
 
 
 def _files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(data_dir, name))
+    found = spark.read.format("binaryFile").load(table_path(data_dir, name))
     return found.select(
         F.lit(name).alias("input"), "path", "length", F.col("modificationTime").alias("modified")
     )
 
 
-def job_folder(spark: SparkSession, name: str, data_dir: str, log: str = INTERACTIONS) -> str:
-    """The state folder that fits the inputs as they are now."""
+def job_folder(
+    spark: SparkSession, name: str, data_dir: str, log: str = INTERACTIONS, with_catalogue: bool = False
+) -> str:
+    """The state folder that fits the log, and the catalogue if asked, as they are now."""
     digest = hashlib.sha1(f"{STATE_VERSION}:{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
     root = f"{shared_root(spark)}/streams/{name}-{digest}"
-    now = _files(spark, data_dir, log).union(_files(spark, data_dir, TRACKS))
+    now = _files(spark, data_dir, log)
+    if with_catalogue:
+        now = now.union(_files(spark, data_dir, TRACKS))
     # an empty first part makes the table readable before anything was noted
     spark.createDataFrame([], _INPUTS).write.mode("append").parquet(f"{root}/inputs")
     noted = spark.read.schema(_INPUTS).parquet(f"{root}/inputs")
@@ -106,7 +113,7 @@ def streaming_resolve_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.resolve_quarantine(
         _stream(spark, data_dir, INTERACTIONS),
         read_tracks(spark, data_dir),
-        job_folder(spark, "streaming-resolve-quarantine", data_dir),
+        job_folder(spark, "streaming-resolve-quarantine", data_dir, with_catalogue=True),
     )
 
 

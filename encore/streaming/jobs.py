@@ -1,15 +1,15 @@
 """Streaming versions of the counting jobs.
 
 The play log is read as a file stream in arrival order (oldest files first,
-optionally a few files per micro-batch); the catalogue is a static table,
-reduced once per run to one row per msid and joined to every micro-batch.
-The static side is broadcast only when its row count, checked at start-up,
-is under ``BROADCAST_ROWS``; otherwise it is a regular join.
+optionally a few files per micro-batch).  Plays are counted by the msid they name, so
+no play is joined with anything while it streams; the catalogue turns msids into
+track keys when the result is read.  A recording with a third of all plays is one
+row there, and a changed catalogue needs no recount.
 
 No watermark is set on play time: plays can arrive months late (imported
 history even years), and every play must count in its own day, so no row is
-ever dropped for lateness.  State is bounded by the number of groups (keys,
-(user, key) pairs or (day, key) pairs), not by the number of plays.
+ever dropped for lateness.  State is bounded by the number of groups (msids,
+(user, msid) pairs or (day, msid) pairs), not by the number of plays.
 
 Every job takes a ``state_dir``.  Running it again with the same folder
 resumes where the last run stopped; a new folder starts from scratch.  Each
@@ -19,27 +19,19 @@ output.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.columns import utc_date
 from encore.operators.catalogue import KEY, MSID, catalogue_keys
 from encore.operators.joins import lookup_join
 from encore.operators.personal import DEFAULT_N
-from encore.operators.popularity import number_bounded
-from encore.operators.plays import LISTENED, USER
-from encore.streaming.state import (
-    BATCH,
-    latest_state,
-    read_written,
-    run_to_completion,
-    updates_path,
-    write_batch,
-)
-
-BROADCAST_ROWS = 5_000_000
+from encore.operators.plays import LISTENED, USER, join_catalogue
+from encore.operators.popularity import top_n
+from encore.streaming.state import BATCH, latest_state, read_written, run_to_completion, write_batch
+
 PLAY_SCHEMA = "user_id bigint, recording_msid string, listened_at timestamp, inserted_at timestamp"
 
 
@@ -59,85 +51,47 @@ def play_stream(
     return reader.parquet(folder)
 
 
-@contextmanager
-def static_keys(tracks: DataFrame):
-    """The catalogue reduced to one row per msid, cached for one run and
-    broadcast when its checked size allows; the cache is dropped afterwards."""
-    keys = catalogue_keys(tracks).persist()
-    try:
-        yield F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
-    finally:
-        keys.unpersist()
+def _running(stream: DataFrame, groups: Sequence[str], state_dir: str, **more: Column) -> DataFrame:
+    """Count the ``plays`` of each group in all that the stream holds now, with ``more`` aggregates."""
+    aggs = {"plays": F.count(F.lit(1)), **more}
+    state = stream.groupBy(*groups).agg(*[value.alias(name) for name, value in aggs.items()])
+    schema = ", ".join(f"{name} {kind}" for name, kind in state.dtypes)
+    run_to_completion(state, state_dir)
+    return latest_state(stream.sparkSession, state_dir, groups, list(aggs), schema)
 
 
-def _aggregate(stream: DataFrame, keys: DataFrame, group, aggs, keep_orphans=False) -> DataFrame:
-    how = "left" if keep_orphans else "inner"
-    return stream.join(keys, MSID, how).groupBy(*group).agg(*aggs)
+def _plays_by_key(counts: DataFrame, tracks: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
+    """Counts per msid added up by track key within ``groups``."""
+    resolved = join_catalogue(counts, tracks, how)
+    return resolved.groupBy(*groups, KEY).agg(F.sum("plays").cast("long").alias("plays"))
 
 
 def track_play_counts(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFrame:
     """Running resolved plays per key: ``track_key``, ``plays``."""
-    with static_keys(tracks) as keys:
-        run_to_completion(_aggregate(stream, keys, [KEY], [F.count(F.lit(1)).alias("plays")]), state_dir)
-    return latest_state(
-        stream.sparkSession, state_dir, [KEY], ["plays"], "track_key string, plays bigint"
-    )
+    counts = _running(stream.where(F.col(MSID).isNotNull()), [MSID], state_dir)
+    return _plays_by_key(counts, tracks, [])
 
 
 def interaction_matrix(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFrame:
     """Running (user, key) play counts: ``user_id``, ``track_key``, ``plays``."""
-    with static_keys(tracks) as keys:
-        counts = _aggregate(
-            stream.where(F.col(USER).isNotNull()), keys, [USER, KEY], [F.count(F.lit(1)).alias("plays")]
-        )
-        run_to_completion(counts, state_dir)
-    return latest_state(
-        stream.sparkSession,
-        state_dir,
-        [USER, KEY],
-        ["plays"],
-        "user_id bigint, track_key string, plays bigint",
-    )
+    named = stream.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
+    return _plays_by_key(_running(named, [USER, MSID], state_dir), tracks, [USER])
 
 
 def daily_track_plays(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFrame:
     """Running plays per (UTC play date, key): ``play_date``, ``track_key``, ``plays``."""
-    dated = stream.withColumn("play_date", utc_date(LISTENED))
-    with static_keys(tracks) as keys:
-        counts = _aggregate(dated, keys, ["play_date", KEY], [F.count(F.lit(1)).alias("plays")])
-        run_to_completion(counts, state_dir)
-    return latest_state(
-        stream.sparkSession,
-        state_dir,
-        ["play_date", KEY],
-        ["plays"],
-        "play_date date, track_key string, plays bigint",
-    )
+    dated = stream.where(F.col(MSID).isNotNull()).withColumn("play_date", utc_date(LISTENED))
+    return _plays_by_key(_running(dated, ["play_date", MSID], state_dir), tracks, ["play_date"])
 
 
 def ground_truth(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFrame:
     """Running truth sets: ``user_id``, ``truth`` (sorted keys), ``n_plays``.
 
-    Orphan plays are kept in the state under a NULL key so that a user whose
-    plays are all orphans still has a row, with an empty set.
+    Plays without a track stay under a NULL key, so that a user who has only these
+    still has a row, with an empty set.
     """
-    with static_keys(tracks) as keys:
-        counts = _aggregate(
-            stream.where(F.col(USER).isNotNull()),
-            keys,
-            [USER, KEY],
-            [F.count(F.lit(1)).alias("plays")],
-            keep_orphans=True,
-        )
-        run_to_completion(counts, state_dir)
-    state = latest_state(
-        stream.sparkSession,
-        state_dir,
-        [USER, KEY],
-        ["plays"],
-        "user_id bigint, track_key string, plays bigint",
-    )
-    return state.groupBy(USER).agg(
+    counts = _running(stream.where(F.col(USER).isNotNull()), [USER, MSID], state_dir)
+    return _plays_by_key(counts, tracks, [USER], "left").groupBy(USER).agg(
         F.array_sort(F.collect_list(KEY)).alias("truth"),
         F.coalesce(F.sum(F.when(F.col(KEY).isNotNull(), F.col("plays"))), F.lit(0))
         .cast("long")
@@ -147,26 +101,13 @@ def ground_truth(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFr
 
 def user_features(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFrame:
     """Running listening profiles: ``user_id``, ``plays``, ``distinct_tracks``,
-    ``first_play``, ``last_play``.  The state is per (user, key), so distinct
-    tracks need no distinct aggregate over the stream."""
-    aggs = [
-        F.count(F.lit(1)).alias("plays"),
-        F.min(LISTENED).alias("first_play"),
-        F.max(LISTENED).alias("last_play"),
-    ]
-    with static_keys(tracks) as keys:
-        stats = _aggregate(stream.where(F.col(USER).isNotNull()), keys, [USER, KEY], aggs)
-        run_to_completion(stats, state_dir)
-    state = latest_state(
-        stream.sparkSession,
-        state_dir,
-        [USER, KEY],
-        ["plays", "first_play", "last_play"],
-        "user_id bigint, track_key string, plays bigint, first_play timestamp, last_play timestamp",
-    )
-    return state.groupBy(USER).agg(
+    ``first_play``, ``last_play``."""
+    times = {"first_play": F.min(LISTENED), "last_play": F.max(LISTENED)}
+    named = stream.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
+    stats = join_catalogue(_running(named, [USER, MSID], state_dir, **times), tracks, "inner")
+    return stats.groupBy(USER).agg(
         F.sum("plays").cast("long").alias("plays"),
-        F.count(F.lit(1)).alias("distinct_tracks"),
+        F.countDistinct(KEY).alias("distinct_tracks"),
         F.min("first_play").alias("first_play"),
         F.max("last_play").alias("last_play"),
     )
@@ -175,37 +116,8 @@ def user_features(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataF
 def popularity_top_n(
     stream: DataFrame, tracks: DataFrame, state_dir: str, n: int = DEFAULT_N
 ) -> DataFrame:
-    """The current top-``n`` list: ``rank``, ``track_key``, ``plays``.
-
-    After each micro-batch the list is rebuilt from the previous list and the
-    keys whose count changed in the batch: counts only grow, so a key that is
-    in neither cannot enter the top ``n``.  The work per batch is bounded by
-    ``n`` plus the batch's changed keys, never the whole key space.  Each list
-    is stored under its batch id, so a replayed batch rewrites its own list.
-    """
-    spark = stream.sparkSession
-    lists = f"{state_dir.rstrip('/')}/lists"
-    updates = updates_path(state_dir)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
-        pool = changed = spark.read.parquet(f"{updates}/{BATCH}={int(batch_id)}").select(KEY, "plays")
-        if batch_id > 0:
-            previous = spark.read.parquet(f"{lists}/{BATCH}={int(batch_id) - 1}").select(KEY, "plays")
-            pool = changed.unionByName(previous.join(changed.select(KEY), KEY, "left_anti"))
-        best = pool.orderBy(F.desc("plays"), F.asc(KEY)).limit(n)
-        write_batch(best, lists, batch_id)
-
-    with static_keys(tracks) as keys:
-        counts = _aggregate(stream, keys, [KEY], [F.count(F.lit(1)).alias("plays")])
-        run_to_completion(counts, state_dir, on_batch=on_batch)
-    stored = read_written(spark, lists)
-    if stored is None:
-        return spark.createDataFrame([], "rank int, track_key string, plays bigint")
-    final = stored.where(F.col(BATCH) == stored.agg(F.max(BATCH)).scalar())
-    return number_bounded(
-        final.select(KEY, F.col("plays").cast("long").alias("plays")), -F.col("plays"), [KEY, "plays"]
-    )
+    """The current top-``n`` list: ``rank``, ``track_key``, ``plays``."""
+    return top_n(track_play_counts(stream, tracks, state_dir), "plays", n)
 
 
 def resolve_quarantine(stream: DataFrame, tracks: DataFrame, state_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from encore.operators import evaluation, features, plays, popularity
+from encore.operators import evaluation, features, joins, plays, popularity
 from encore.sources import read_interactions, read_interactions_test, read_tracks
 from encore.streaming import jobs
 from oracle import normalized
@@ -63,6 +63,22 @@ def test_matrix_and_top_list_match_batch(spark, sf001, split_logs):
     _same(top, popularity.popularity_top_n(log, tracks))
 
 
+def test_hot_msids_with_a_catalogue_too_large_to_broadcast(spark, sf001, split_logs, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    tracks = read_tracks(spark, sf001)
+    stream = jobs.play_stream(spark, split_logs[0], max_files_per_trigger=2)
+    found = jobs.track_play_counts(stream, tracks, _state("hot"))
+    _same(found, plays.track_play_counts(read_interactions(spark, sf001), tracks))
+
+
+def test_a_changed_catalogue_needs_no_recount(spark, sf001, split_logs):
+    log, state = read_interactions(spark, sf001), _state("catalogue")
+    for tracks in (read_tracks(spark, sf001), read_tracks(spark, sf001).where("recording_msid > '8'")):
+        found = jobs.user_features(jobs.play_stream(spark, split_logs[0]), tracks, state)
+        _same(found, features.user_features(log, tracks))
+    assert os.listdir(f"{state}/checkpoint/commits") and "1" not in os.listdir(f"{state}/checkpoint/commits")
+
+
 def test_daily_counts_keep_late_rows(spark, sf001, split_logs):
     tracks = read_tracks(spark, sf001)
     got = jobs.daily_track_plays(
