@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import argparse
 
-from encore.plans import catalogue_jobs, model_jobs, popularity_jobs, stream_jobs
+from encore.plans import catalogue_jobs, listening_jobs, model_jobs, popularity_jobs, selection_jobs, stream_jobs
 from encore.session import build_session
 
-JOB_MODULES = (popularity_jobs, catalogue_jobs, model_jobs, stream_jobs)
+JOB_MODULES = (popularity_jobs, catalogue_jobs, listening_jobs, model_jobs, selection_jobs, stream_jobs)
 
 
 def find_job(name: str):

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators import als, evaluation, hybrid, indexing, personal, plays, popularity
-from encore.operators.split import fold_of, holdout_split
+from encore.operators.fold_in import fold_in_users
+from encore.operators.split import fold_of, stored_holdout
 from encore.session import materialize
 from encore.sources import read_interactions, read_listening_data, read_tracks
 
@@ -100,6 +101,18 @@ def als_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.recommend_unseen(fitted, matrix)
 
 
+def als_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists for users who came after the model was fitted, from their first plays and without a refit.
+
+    The new users are those of the held-out log whom the model has no factors for.
+    """
+    data = read_listening_data(spark, data_dir)
+    matrix = materialize(_matrix(data))
+    arrived = plays.interaction_matrix(data.interactions_test, data.tracks)
+    arrived = arrived.join(matrix.select("user_id").distinct(), "user_id", "left_anti")
+    return als.recommend_all(fold_in_users(als.fit_implicit(matrix), arrived))
+
+
 def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP@k and NDCG@k of 100-track implicit ALS lists on the held-out log."""
     data = read_listening_data(spark, data_dir)
@@ -187,33 +200,11 @@ def hybrid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Popularity fitted on each user's earlier plays, scored on their last fifth.
-
-    The split is reduced once to (split, user, msid) play counts, which are
-    stored: the training counts and the held-out truth both read that table, so the
-    log is read and each user's plays are ordered once.
-    """
-    tracks = read_tracks(spark, data_dir)
-    split = holdout_split(read_interactions(spark, data_dir))
-    per_pair = materialize(
-        split.groupBy("split", "user_id", "recording_msid").agg(F.count(F.lit(1)).alias("plays"))
-    )
-    trained = per_pair.where(F.col("split") == "train")
-    key_counts = (
-        plays.join_catalogue(
-            trained.groupBy("recording_msid").agg(F.sum("plays").alias("plays")), tracks, "inner"
-        )
-        .groupBy("track_key")
-        .agg(F.sum("plays").cast("long").alias("plays"))
-    )
-    ranking = popularity.top_n(key_counts, "plays")
-    held = per_pair.where(F.col("split") == "test").select("user_id", "recording_msid", "plays")
-    truth = (
-        plays.join_catalogue(held, tracks, "left")
-        .groupBy("user_id", "track_key")
-        .agg(F.sum("plays").cast("long").alias("plays"))
-    )
-    return evaluation.cohort_summary(evaluation.per_user_scores(evaluation.rank_in_shared_list(truth, ranking)))
+    """Popularity fitted on each user's earlier plays, scored on their last fifth."""
+    trained, held = stored_holdout(read_interactions(spark, data_dir), read_tracks(spark, data_dir))
+    counts = trained.groupBy("track_key").agg(F.sum("plays").cast("long").alias("plays"))
+    ranking = popularity.top_n(counts, "plays")
+    return evaluation.cohort_summary(evaluation.per_user_scores(evaluation.rank_in_shared_list(held, ranking)))
 
 
 def kfold_evaluate(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:

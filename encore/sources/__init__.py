@@ -5,6 +5,8 @@ from encore.sources.parquet import (
     PLAY_COLUMNS,
     ListeningData,
     MissingColumnsError,
+    current_version,
+    publish_version,
     read_current,
     read_interactions,
     read_interactions_test,
@@ -22,6 +24,8 @@ __all__ = [
     "PLAY_COLUMNS",
     "ListeningData",
     "MissingColumnsError",
+    "current_version",
+    "publish_version",
     "read_current",
     "read_interactions",
     "read_interactions_test",

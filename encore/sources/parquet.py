@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,20 +90,29 @@ def read_listening_data(spark: SparkSession, data_dir: str) -> ListeningData:
     )
 
 
-def store_version(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` under ``path`` as its current version and return the stored table.
+def publish_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder under ``path``, make that the current version and return it.
 
     Every version has a folder of its own and is listed in ``path/versions`` once it is
     complete.  So results that still read an earlier version stay valid, and a
     writer that fails leaves the current one as it is.  Old versions are kept.
     """
-    spark, version = df.sparkSession, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{path}/{version}")
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write(f"{path}/{version}")
     spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/versions")
-    return spark.read.parquet(f"{path}/{version}")
+    return f"{path}/{version}"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that was published last under ``path``; fails if there is none."""
+    return f"{path}/{spark.read.parquet(f'{path}/versions').agg(F.max('version')).first()[0]}"
+
+
+def store_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` under ``path`` as its current version and return the stored table."""
+    return df.sparkSession.read.parquet(publish_version(df.sparkSession, path, df.write.parquet))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The version of a table that ``store_version`` stored last under ``path``; fails if there is none."""
-    version = spark.read.parquet(f"{path}/versions").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{path}/{version}")
+    """The table that ``store_version`` stored last under ``path``; fails if there is none."""
+    return spark.read.parquet(current_version(spark, path))
