@@ -27,6 +27,8 @@ SAMPLE_TEXTS = 300
 SAMPLE_WORDS = 50_000
 FIT_ROUNDS = 3
 SLICE_TEXTS = 500
+#: Words scored at once; each takes about two kilobytes meanwhile.
+SLICE_WORDS = 20_000
 #: Learning cuts longer words, so that their likelihood doesn't underflow.
 PART_BYTES = 24
 _TINY = 1e-100
@@ -181,7 +183,8 @@ def _predict(path: str, languages: list[str], chances: np.ndarray):
                 fresh = list(set().union(*lists) - known.keys())
                 if fresh:
                     known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
-                    scores = np.concatenate((scores, word_scores(fresh, chances, path)))
+                    parts = (fresh[at : at + SLICE_WORDS] for at in range(0, len(fresh), SLICE_WORDS))
+                    scores = np.concatenate((scores, *(word_scores(part, chances, path) for part in parts)))
                 found, sure = [], []
                 for words in lists:
                     if not words:
