@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,23 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, blocks):
         assert (r["n_shingles"], r["component_id"], r["kept"]) == (len(sets[i]), want[i], want[i] == i)
 
 
+def test_texts_that_meet_by_rare_shingles_are_all_that_are_near():
+    """Made-up texts of all lengths, with edits, and many on one template."""
+    rng = random.Random(7)
+    texts = [" ".join([*(f"t{n}" for n in range(60)), *(f"u{rng.random()}" for _ in range(16))]) for _ in range(80)]
+    for _ in range(40):
+        base = [f"w{rng.randrange(200)}" for _ in range(rng.randrange(5, 90))]
+        for _ in range(6):
+            copy = list(base)
+            for _ in range(rng.randrange(0, 4)):
+                copy[rng.randrange(len(copy))] = f"w{rng.randrange(200)}"
+            texts.append(" ".join(copy[: len(copy) - rng.randrange(0, 4)]))
+    sets = [{tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} for words in map(str.split, texts)]
+    near = minhash_dedup._near_texts(pa.array(texts))
+    for row, own in enumerate(sets):
+        assert near(row).tolist() == [100 * len(own & other) >= 75 * len(own | other) for other in sets]
+
+
 def test_near_duplicates_without_an_id(spark):
     rows = [(None, "some words"), (4, "some words"), (9, "Some  words"), (None, None)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
