@@ -2,7 +2,8 @@
 
 A window over all plays of a user would put a heavy listener's whole history into one
 task.  Plays are therefore ordered within each user's days, and days are chained by
-one row each: the play that a day needs from its neighbour.
+one row each: the play that a day needs from its neighbour.  Plays carry a track's number
+instead of its key, and are dealt out by user and day once for all steps.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from encore.functions.columns import utc_day_number
-from encore.operators.catalogue import KEY
-from encore.operators.plays import LISTENED, USER, resolve_plays, resolved_only
+from encore.operators.catalogue import KEY, MSID, track_mapping
+from encore.operators.joins import lookup_join
+from encore.operators.plays import LISTENED, USER
 from encore.session import materialize
 
 SESSION_GAP = "30 minutes"
 DEFAULT_N = 100
 _DAY = "_day"
+_ID = "track_id"
 
 
 def _day_window(*order: str) -> WindowSpec:
@@ -28,9 +31,11 @@ def _days() -> WindowSpec:
     return Window.partitionBy(USER).orderBy(_DAY)
 
 
-def _with_days(plays: DataFrame) -> DataFrame:
-    known = plays.where(F.col(USER).isNotNull() & F.col(LISTENED).isNotNull())
-    return known.select(USER, utc_day_number(LISTENED).alias(_DAY), F.col(LISTENED).alias("_at"), KEY)
+def _with_days(plays: DataFrame, mapping: DataFrame, how: str) -> DataFrame:
+    known = plays.where(F.col(USER).isNotNull() & F.col(LISTENED).isNotNull()).select(USER, LISTENED, MSID)
+    numbered = lookup_join(known, mapping.select(MSID, _ID), MSID, how)
+    day = utc_day_number(LISTENED).alias(_DAY)
+    return numbered.select(USER, day, F.col(LISTENED).alias("_at"), _ID).repartition(USER, _DAY)
 
 
 def listening_sessions(plays: DataFrame, tracks: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
@@ -40,7 +45,7 @@ def listening_sessions(plays: DataFrame, tracks: DataFrame, gap: str = SESSION_G
     continues one.  Unresolved plays count as listening but not as tracks; plays
     without a user or a time are left out.
     """
-    rows = _with_days(resolve_plays(plays, tracks))
+    rows = _with_days(plays, materialize(track_mapping(tracks)), "left")
     last_of_day = rows.groupBy(USER, _DAY).agg(F.max("_at").alias("_last"))
     before = last_of_day.select(USER, _DAY, F.lag("_last").over(_days()).alias("_before"))
     previous = F.coalesce(F.lag("_at").over(_day_window("_at")), F.col("_before"))
@@ -56,11 +61,11 @@ def listening_sessions(plays: DataFrame, tracks: DataFrame, gap: str = SESSION_G
     )
     own = F.max("_start").over(_day_window("_at"))
     return (
-        marked.select(USER, _DAY, "_at", KEY, own.alias("_start"))
+        marked.select(USER, _DAY, "_at", _ID, own.alias("_start"))
         .join(carried, [USER, _DAY])
         .groupBy(USER, F.coalesce("_start", "_carried").alias("session_start"))
         .agg(
-            F.max("_at").alias("session_end"), F.count("*").alias("plays"), F.countDistinct(KEY).alias("distinct_tracks")
+            F.max("_at").alias("session_end"), F.count("*").alias("plays"), F.countDistinct(_ID).alias("distinct_tracks")
         )
     )
 
@@ -72,20 +77,24 @@ def next_tracks(plays: DataFrame, tracks: DataFrame, n: int = DEFAULT_N) -> Data
     if the keys differ; plays at the same time are ordered by key.  ``share`` is among all
     transitions from the track, unlisted ones included.
     """
-    rows = _with_days(resolved_only(plays, tracks))
-    first_of_day = rows.groupBy(USER, _DAY).agg(F.min(F.struct("_at", KEY))[KEY].alias("_first"))
+    mapping = materialize(track_mapping(tracks))
+    rows = _with_days(plays, mapping, "inner")
+    first_of_day = rows.groupBy(USER, _DAY).agg(F.min(F.struct("_at", _ID))[_ID].alias("_first"))
     after = first_of_day.select(USER, _DAY, F.lead("_first").over(_days()).alias("_after"))
-    followed = F.coalesce(F.lead(KEY).over(_day_window("_at", KEY)), F.col("_after"))
+    followed = F.coalesce(F.lead(_ID).over(_day_window("_at", _ID)), F.col("_after"))
     counts = materialize(
         rows.join(after, [USER, _DAY])
-        .select(KEY, followed.alias("next_key"))
-        .where(F.col("next_key") != F.col(KEY))
-        .groupBy(KEY, "next_key")
+        .select(_ID, followed.alias("_next"))
+        .where(F.col("_next") != F.col(_ID))
+        .groupBy(_ID, "_next")
         .agg(F.count("*").alias("transitions"))
     )
-    order = Window.partitionBy(KEY).orderBy(F.desc("transitions"), "next_key")
+    # numbers follow the order of keys
+    order = Window.partitionBy(_ID).orderBy(F.desc("transitions"), "_next")
     listed = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    totals = counts.groupBy(KEY).agg(F.sum("transitions").alias("_total"))
-    return listed.join(totals, KEY).select(
+    listed = listed.join(counts.groupBy(_ID).agg(F.sum("transitions").alias("_total")), _ID)
+    keys = mapping.select(_ID, KEY).distinct()
+    listed = listed.join(keys, _ID).join(keys.select(F.col(_ID).alias("_next"), F.col(KEY).alias("next_key")), "_next")
+    return listed.select(
         KEY, "rank", "next_key", "transitions", (F.col("transitions") / F.col("_total")).alias("share")
     )
