@@ -50,7 +50,8 @@ def rerank_unseen(
     listed = _ranks(ranking)
     wanted = users.select(USER).distinct()
     total = ranking.agg(F.coalesce(F.max("rank"), F.lit(0)).cast("long")).scalar()
-    played = lookup_join(matrix.select(USER, KEY), listed, KEY, "inner").join(wanted, USER, "left_semi")
+    # a key has one row per user at most, so no key needs a join of its own
+    played = lookup_join(matrix.select(USER, KEY), listed, KEY, "inner", hot_keys=0).join(wanted, USER, "left_semi")
     marks = played.select(USER, "rank").unionByName(wanted.select(USER, (total + 1).alias("rank")))
     order = Window.partitionBy(USER).orderBy("rank")
     gaps = marks.select(
@@ -74,7 +75,7 @@ def rank_among_unseen(pairs: DataFrame, ranking: DataFrame, matrix: DataFrame, n
     it that the user played, so no list is built.
     """
     played = matrix.select(USER, KEY, F.lit(True).alias("_played"))
-    ranked = lookup_join(pairs.join(played, [USER, KEY], "full"), _ranks(ranking), KEY)
+    ranked = lookup_join(pairs.join(played, [USER, KEY], "full"), _ranks(ranking), KEY, hot_keys=0)
     above = F.count("_played").over(Window.partitionBy(USER).orderBy("rank"))
     moved = F.when(F.col("_played").isNull(), F.col("rank") - above).cast("int")
     return ranked.withColumn("rank", F.when(moved <= n, moved)).where("plays is not null").select(*pairs.columns, "rank")
