@@ -31,6 +31,20 @@ def test_similar_tracks_with_a_heavy_listener(spark, monkeypatch, block_tracks):
     assert rows_of(similarity.similar_tracks(matrix, 5), "track_key", "rank", "similar_key") == sorted(want)
 
 
+def test_the_longest_history_forms_no_pairs(spark, monkeypatch):
+    """Three tracks share users 1 and 2; user 0 plays them and 300 others that only one more user plays."""
+    seen = []
+    whole = similarity.common_listeners
+    monkeypatch.setattr(similarity, "common_listeners", lambda rows: seen.append(whole(rows).localCheckpoint()) or seen[0])
+    listens = [(0, n) for n in range(303)] + [(u, n) for u in (1, 2) for n in range(3)] + [(n, n) for n in range(3, 303)]
+    matrix = spark.createDataFrame([(u, f"t{n:03d}") for u, n in listens], "user_id long, track_key string")
+    found = similarity.similar_tracks(matrix).collect()
+    assert sorted((r["track_key"], r["similar_key"], r["common_listeners"]) for r in found) == [
+        (f"t{a:03d}", f"t{b:03d}", 3) for a in range(3) for b in range(3) if a != b
+    ]
+    assert seen[0].count() == 3
+
+
 def _log(spark, plays):
     start = dt.datetime(2025, 3, 1, 23, 0)
     rows = [(user, msid, start + dt.timedelta(minutes=minute)) for user, msid, minute in plays]
