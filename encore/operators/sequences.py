@@ -1,9 +1,9 @@
 """Plays in the order of listening: sessions and what is played next.
 
 A window over all plays of a user would put a heavy listener's whole history into one
-task.  Plays are therefore ordered within each user's days, and days are chained by
-one row each: the play that a day needs from its neighbour.  Plays carry a track's number
-instead of its key, and are dealt out by user and day once for all steps.
+task.  Plays are therefore ordered within periods of each user, and periods are chained by
+one row each: the play that a period needs from its neighbour.  Plays carry a track's number
+instead of its key, and are dealt out by user and period once for all steps.
 """
 
 from __future__ import annotations
@@ -19,23 +19,25 @@ from encore.session import materialize
 
 SESSION_GAP = "30 minutes"
 DEFAULT_N = 100
-_DAY = "_day"
+#: Most users play a few tracks a day, so that shorter periods would have nearly as many rows as the log.
+PERIOD_DAYS = 30
+_PERIOD = "_period"
 _ID = "track_id"
 
 
-def _day_window(*order: str) -> WindowSpec:
-    return Window.partitionBy(USER, _DAY).orderBy(*order)
+def _within_period(*order: str) -> WindowSpec:
+    return Window.partitionBy(USER, _PERIOD).orderBy(*order)
 
 
-def _days() -> WindowSpec:
-    return Window.partitionBy(USER).orderBy(_DAY)
+def _periods() -> WindowSpec:
+    return Window.partitionBy(USER).orderBy(_PERIOD)
 
 
-def _with_days(plays: DataFrame, mapping: DataFrame, how: str) -> DataFrame:
+def _with_periods(plays: DataFrame, mapping: DataFrame, how: str) -> DataFrame:
     known = plays.where(F.col(USER).isNotNull() & F.col(LISTENED).isNotNull()).select(USER, LISTENED, MSID)
     numbered = lookup_join(known, mapping.select(MSID, _ID), MSID, how)
-    day = utc_day_number(LISTENED).alias(_DAY)
-    return numbered.select(USER, day, F.col(LISTENED).alias("_at"), _ID).repartition(USER, _DAY)
+    period = F.floor(utc_day_number(LISTENED) / PERIOD_DAYS).alias(_PERIOD)
+    return numbered.select(USER, period, F.col(LISTENED).alias("_at"), _ID).repartition(USER, _PERIOD)
 
 
 def listening_sessions(plays: DataFrame, tracks: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
@@ -45,24 +47,24 @@ def listening_sessions(plays: DataFrame, tracks: DataFrame, gap: str = SESSION_G
     continues one.  Unresolved plays count as listening but not as tracks; plays
     without a user or a time are left out.
     """
-    rows = _with_days(plays, materialize(track_mapping(tracks)), "left")
-    last_of_day = rows.groupBy(USER, _DAY).agg(F.max("_at").alias("_last"))
-    before = last_of_day.select(USER, _DAY, F.lag("_last").over(_days()).alias("_before"))
-    previous = F.coalesce(F.lag("_at").over(_day_window("_at")), F.col("_before"))
+    rows = _with_periods(plays, materialize(track_mapping(tracks)), "left")
+    last_of_period = rows.groupBy(USER, _PERIOD).agg(F.max("_at").alias("_last"))
+    before = last_of_period.select(USER, _PERIOD, F.lag("_last").over(_periods()).alias("_before"))
+    previous = F.coalesce(F.lag("_at").over(_within_period("_at")), F.col("_before"))
     starts = previous.isNull() | (F.col("_at") > previous + F.expr(f"interval {gap}"))
-    marked = rows.join(before, [USER, _DAY]).withColumn("_start", F.when(starts, F.col("_at")))
+    marked = rows.join(before, [USER, _PERIOD]).withColumn("_start", F.when(starts, F.col("_at")))
 
-    # a day's first plays can continue a session that started on an earlier day
-    earlier = _days().rowsBetween(Window.unboundedPreceding, -1)
+    # a period's first plays can continue a session that started in an earlier one
+    earlier = _periods().rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        marked.groupBy(USER, _DAY)
+        marked.groupBy(USER, _PERIOD)
         .agg(F.max("_start").alias("_start"))
-        .select(USER, _DAY, F.max("_start").over(earlier).alias("_carried"))
+        .select(USER, _PERIOD, F.max("_start").over(earlier).alias("_carried"))
     )
-    own = F.max("_start").over(_day_window("_at"))
+    own = F.max("_start").over(_within_period("_at"))
     return (
-        marked.select(USER, _DAY, "_at", _ID, own.alias("_start"))
-        .join(carried, [USER, _DAY])
+        marked.select(USER, _PERIOD, "_at", _ID, own.alias("_start"))
+        .join(carried, [USER, _PERIOD])
         .groupBy(USER, F.coalesce("_start", "_carried").alias("session_start"))
         .agg(
             F.max("_at").alias("session_end"), F.count("*").alias("plays"), F.countDistinct(_ID).alias("distinct_tracks")
@@ -78,12 +80,12 @@ def next_tracks(plays: DataFrame, tracks: DataFrame, n: int = DEFAULT_N) -> Data
     transitions from the track, unlisted ones included.
     """
     mapping = materialize(track_mapping(tracks))
-    rows = _with_days(plays, mapping, "inner")
-    first_of_day = rows.groupBy(USER, _DAY).agg(F.min(F.struct("_at", _ID))[_ID].alias("_first"))
-    after = first_of_day.select(USER, _DAY, F.lead("_first").over(_days()).alias("_after"))
-    followed = F.coalesce(F.lead(_ID).over(_day_window("_at", _ID)), F.col("_after"))
+    rows = _with_periods(plays, mapping, "inner")
+    first_of_period = rows.groupBy(USER, _PERIOD).agg(F.min(F.struct("_at", _ID))[_ID].alias("_first"))
+    after = first_of_period.select(USER, _PERIOD, F.lead("_first").over(_periods()).alias("_after"))
+    followed = F.coalesce(F.lead(_ID).over(_within_period("_at", _ID)), F.col("_after"))
     counts = materialize(
-        rows.join(after, [USER, _DAY])
+        rows.join(after, [USER, _PERIOD])
         .select(_ID, followed.alias("_next"))
         .where(F.col("_next") != F.col(_ID))
         .groupBy(_ID, "_next")

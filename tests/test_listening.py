@@ -90,3 +90,13 @@ def test_links_by_name(spark):
     ]
     found = names.link_by_name(spark.createDataFrame(rows, CATALOGUE))
     assert sorted(map(tuple, found.collect())) == [("m1", 2, None), ("m5", 1, "P")]
+
+
+@pytest.mark.parametrize("days", [1, 30])
+def test_listening_order_does_not_depend_on_periods(spark, monkeypatch, days):
+    monkeypatch.setattr(sequences, "PERIOD_DAYS", days)
+    tracks = spark.createDataFrame([("a", None, "x", "y"), ("b", None, "x", "y")], CATALOGUE)
+    plays = _log(spark, [(1, "ab"[n % 2], 25 * n) for n in range(3_000)] + [(1, "a", 25 * 2_999 + 31)])
+    found = rows_of(sequences.listening_sessions(plays, tracks), "plays", "distinct_tracks")
+    assert found == [(1, 1), (3_000, 2)]
+    assert rows_of(sequences.next_tracks(plays, tracks), "track_key", "next_key", "transitions") == [("a", "b", 1_500), ("b", "a", 1_500)]
