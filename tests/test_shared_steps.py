@@ -2,7 +2,26 @@
 
 from __future__ import annotations
 
-from encore.operators import als
+import datetime as dt
+
+import pytest
+
+from encore.operators import als, hybrid
+from encore.plans import model_jobs
+from fixtures import PLAY_SCHEMA, tracks_df
+
+DAY = dt.datetime(2020, 1, 1)
+
+
+@pytest.fixture
+def folder(spark, tmp_path) -> str:
+    """Made-up plays of nine users and six tracks."""
+    logs = {"interactions": 4, "interactions_test": 3}
+    for name, step in logs.items():
+        rows = [(u, f"t{t}", DAY, DAY) for u in range(9) for t in range(u % step, 6, 1 + u % 3)]
+        spark.createDataFrame(rows, PLAY_SCHEMA).write.parquet(f"{tmp_path}/{name}.parquet")
+    tracks_df(spark, [(f"t{t}", None) for t in range(6)]).write.parquet(f"{tmp_path}/tracks.parquet")
+    return str(tmp_path)
 
 
 def test_unseen_lists_take_played_tracks_from_the_indexed_plays(spark):
@@ -13,3 +32,11 @@ def test_unseen_lists_take_played_tracks_from_the_indexed_plays(spark):
     unseen = als.recommend_unseen(fitted, indexed).collect()
     assert {(r["user_id"], r["track_key"]) for r in unseen} == {(u, f"t{t}") for u in range(9) for t in range(u % 4 + 1, 4)}
     assert sorted(unseen) == sorted(als.recommend_unseen(fitted, matrix).collect())
+
+
+def test_blends_read_a_stored_popularity_list(folder, spark, monkeypatch):
+    seen = []
+    blend = hybrid.hybrid_recommend
+    monkeypatch.setattr(hybrid, "hybrid_recommend", lambda ranking, *rest: seen.append(ranking) or blend(ranking, *rest))
+    assert model_jobs.hybrid_recommend(spark, folder).count() == 9 * 6
+    assert len(seen) == 1 and seen[0].count() == 6 and not seen[0].inputFiles()
