@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from encore.operators import als, hybrid
-from encore.plans import model_jobs
+from encore.operators import als, hybrid, plays, popularity
+from encore.plans import model_jobs, selection_jobs
 from fixtures import PLAY_SCHEMA, tracks_df
 
 DAY = dt.datetime(2020, 1, 1)
@@ -40,3 +40,13 @@ def test_blends_read_a_stored_popularity_list(folder, spark, monkeypatch):
     monkeypatch.setattr(hybrid, "hybrid_recommend", lambda ranking, *rest: seen.append(ranking) or blend(ranking, *rest))
     assert model_jobs.hybrid_recommend(spark, folder).count() == 9 * 6
     assert len(seen) == 1 and seen[0].count() == 6 and not seen[0].inputFiles()
+
+
+def test_differences_count_plays_per_user_and_track_once(folder, spark, monkeypatch):
+    made = []
+    count = plays.user_track_stats
+    for module in (plays, popularity):
+        monkeypatch.setattr(module, "user_track_stats", lambda log, *rest: made.append(log.inputFiles()) or count(log, *rest))
+    found = selection_jobs.model_difference(spark, folder, rank=2, max_iter=1)
+    assert {r["model"] for r in found.collect()} == {"damped", "time_weighted", "als", "hybrid"}
+    assert len([files for files in made if "interactions.parquet" in files[0]]) == 1
