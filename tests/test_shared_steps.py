@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from encore.operators import als, hybrid, plays, popularity
+from encore.operators import als, evaluation, hybrid, plays, popularity
 from encore.plans import model_jobs, selection_jobs
+from encore.session import materialize
 from fixtures import PLAY_SCHEMA, tracks_df
 
 DAY = dt.datetime(2020, 1, 1)
@@ -50,3 +53,29 @@ def test_differences_count_plays_per_user_and_track_once(folder, spark, monkeypa
     found = selection_jobs.model_difference(spark, folder, rank=2, max_iter=1)
     assert {r["model"] for r in found.collect()} == {"damped", "time_weighted", "als", "hybrid"}
     assert len([files for files in made if "interactions.parquet" in files[0]]) == 1
+
+
+def _shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = (files.apply(i).getName() for i in range(files.size()))
+    return {name for name in names if name.startswith("shuffle_")}
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    before = _shuffle_files(spark)
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    stored = materialize(counts)
+    until = time.time() + 20
+    while _shuffle_files(spark) - before and time.time() < until:
+        time.sleep(0.1)
+    assert not _shuffle_files(spark) - before
+    assert sorted(stored.collect()) == sorted(counts.collect())
+
+
+def test_compared_models_are_scored_on_the_same_pairs(folder, spark, monkeypatch):
+    made = []
+    count = evaluation.held_out_pairs
+    monkeypatch.setattr(evaluation, "held_out_pairs", lambda *logs: made.append(logs) or count(*logs))
+    found = model_jobs.model_comparison(spark, folder, ks=(2,), rank=2, max_iter=1).collect()
+    assert {(r["model"], r["cohort"], r["n_users"]) for r in found} == {("popularity", "all", 9), ("als", "all", 9)}
+    assert len(made) == 1
