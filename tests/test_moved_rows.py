@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from encore.operators import joins, personal, plays, popularity, sequences
+from encore.operators import hybrid, joins, personal, plays, popularity, sequences
 from fixtures import PLAY_SCHEMA, tracks_df
 
 
@@ -64,3 +64,13 @@ def test_decayed_counts_read_the_log_once(data, capsys):
     assert {r["track_key"]: r["score"] for r in scores.collect()} == pytest.approx({"t0": want, "t1": want})
     growing = popularity.time_weighted_scores(*data, time_weight=0.0)
     assert {r["score"] for r in growing.collect()} == {6.0}
+
+
+def test_blended_candidates_stay_with_their_user(spark, capsys):
+    ranking = spark.createDataFrame([(1, "a", 3), (2, "b", 1)], "rank int, track_key string, plays long")
+    own = spark.createDataFrame([(1, 1, "c", 0.9), (1, 2, "b", 0.1)], "user_id long, rank int, track_key string, score double")
+    blended = hybrid.hybrid_recommend(ranking, "plays", own, spark.createDataFrame([(1,), (2,)], "user_id long"))
+    assert sorted(tuple(r) for r in blended.collect()) == [
+        (1, 1, "c", 0.7), (1, 2, "a", 0.3), (1, 3, "b", 0.0), (2, 1, "a", 0.3), (2, 2, "b", 0.0)
+    ]
+    assert not re.search(r"hashpartitioning\(user_id#\w+, track_key", _plan(blended, capsys))
