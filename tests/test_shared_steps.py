@@ -79,3 +79,12 @@ def test_compared_models_are_scored_on_the_same_pairs(folder, spark, monkeypatch
     found = model_jobs.model_comparison(spark, folder, ks=(2,), rank=2, max_iter=1).collect()
     assert {(r["model"], r["cohort"], r["n_users"]) for r in found} == {("popularity", "all", 9), ("als", "all", 9)}
     assert len(made) == 1
+
+
+def test_bands_of_activity_are_stored(folder, spark, monkeypatch):
+    seen = []
+    means = evaluation.banded_means
+    monkeypatch.setattr(evaluation, "banded_means", lambda scores, bands, ks: seen.append(bands) or means(scores, bands, ks))
+    found = model_jobs.model_comparison_by_activity(spark, folder, ks=(2,), rank=2, max_iter=1).collect()
+    assert sum(r["n_users"] for r in found) == 9
+    assert len(seen) == 1 and seen[0].count() == 9 and not seen[0].inputFiles()
